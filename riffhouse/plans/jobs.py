@@ -8,8 +8,9 @@ data Spark derives from them), so their work grows with the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riffhouse.operators import reports
+from riffhouse.operators import analytics, crawl, extract, graphs, reports, sketches
 from riffhouse.operators import staging as stg
 from riffhouse.operators import warehouse as wh
 from riffhouse.plans.catalogue import Catalogue
@@ -134,3 +135,313 @@ def genre_phase_timeline(spark: SparkSession, base_dir: str, band_id: int = 1129
 
 def band_lookup(spark: SparkSession, base_dir: str, band_id: int = 28570) -> DataFrame:
     return reports.band_lookup(Catalogue(spark, base_dir).bands, band_id)
+
+
+# crawl bookkeeping and extraction
+class Crawl:
+    """Triaged and parsed responses of one folder, built once per job."""
+
+    def __init__(self, spark: SparkSession, base_dir: str):
+        self.spark = spark
+        self.base_dir = base_dir
+        self.responses = read_table(spark, base_dir, "responses")
+        self._cache: dict[str, DataFrame] = {}
+
+    def _memo(self, name, build):
+        if name not in self._cache:
+            self._cache[name] = build()
+        return self._cache[name]
+
+    @property
+    def triage(self) -> DataFrame:
+        return self._memo("triage", lambda: crawl.response_triage(self.responses))
+
+    @property
+    def listing_pages(self) -> DataFrame:
+        return self._memo("listing_pages", lambda: extract.latest_listing_pages(self.responses))
+
+    @property
+    def discography_pages(self) -> DataFrame:
+        return self._memo("discography_pages", lambda: extract.latest_discography_pages(self.responses))
+
+    @property
+    def album_pages(self) -> DataFrame:
+        return self._memo("album_pages", lambda: extract.latest_album_pages(self.responses))
+
+    @property
+    def bands(self) -> DataFrame:
+        return self._memo("bands", lambda: extract.crawl_band_listing(self.listing_pages))
+
+    @property
+    def listing_base_url(self) -> str:
+        return self._memo(
+            "listing_base",
+            lambda: crawl.derive_base_url(self.responses.where(F.col("kind") == "listing"), "url")
+            or DEFAULT_BASE_URL,
+        )
+
+    def page_plan(self) -> DataFrame:
+        totals = crawl.bucket_totals(extract.listing_totals_pages(self.listing_pages))
+        return crawl.listing_page_plan(self.spark, totals, self.listing_base_url)
+
+
+# Scheme and host used when no URL in the data names one.
+DEFAULT_BASE_URL = "https://www.archive-of-metal.example"
+
+
+def response_triage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Crawl(spark, base_dir).triage
+
+
+def response_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return crawl.response_outcome_summary(Crawl(spark, base_dir).triage)
+
+
+def listing_page_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Crawl(spark, base_dir).page_plan()
+
+
+def listing_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = Crawl(spark, base_dir)
+    totals = crawl.bucket_totals(extract.listing_totals_pages(c.listing_pages))
+    plan = crawl.listing_page_plan(spark, totals, c.listing_base_url)
+    return crawl.listing_completeness(plan, totals, c.triage, extract.listing_page_rows(c.listing_pages))
+
+
+def discography_url_plan(spark: SparkSession, base_dir: str, base_url: str | None = None) -> DataFrame:
+    band_rows = read_table(spark, base_dir, "band_rows")
+    base = base_url or crawl.derive_base_url(band_rows, "url") or DEFAULT_BASE_URL
+    return crawl.discography_url_plan(band_rows, base)
+
+
+def pending_albums(spark: SparkSession, base_dir: str) -> DataFrame:
+    return crawl.pending_albums(read_table(spark, base_dir, "album_rows"), read_table(spark, base_dir, "track_rows"))
+
+
+def crawl_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    return crawl.crawl_progress(read_table(spark, base_dir, "album_rows"), read_table(spark, base_dir, "track_rows"))
+
+
+def next_fetch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = Crawl(spark, base_dir)
+    band_rows = read_table(spark, base_dir, "band_rows")
+    base = crawl.derive_base_url(band_rows, "url") or c.listing_base_url
+    planned = (
+        c.page_plan().select(F.lit("listing").alias("kind"), "url")
+        .unionByName(crawl.discography_url_plan(band_rows, base).select(F.lit("discography").alias("kind"), "url"))
+        .unionByName(pending_albums(spark, base_dir).select(F.lit("album").alias("kind"), F.col("album_url").alias("url")))
+    )
+    return crawl.next_fetch_plan(planned, c.triage)
+
+
+def listing_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return extract.listing_scan(Crawl(spark, base_dir).listing_pages)
+
+
+def crawl_band_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Crawl(spark, base_dir).bands
+
+
+def extract_discographies(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = Crawl(spark, base_dir)
+    return extract.extract_discographies(c.discography_pages, c.bands)
+
+
+def extract_tracks(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = Crawl(spark, base_dir)
+    return extract.extract_tracks(c.album_pages, read_table(spark, base_dir, "album_rows"))
+
+
+def failed_albums(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = Crawl(spark, base_dir)
+    return extract.failed_albums(
+        read_table(spark, base_dir, "failed_album_rows"),
+        read_table(spark, base_dir, "album_rows"),
+        read_table(spark, base_dir, "track_rows"),
+        c.album_pages,
+    )
+
+
+def listing_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return extract.listing_changes(read_table(spark, base_dir, "band_rows"), Crawl(spark, base_dir).bands)
+
+
+def new_releases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return extract.new_releases(extract_discographies(spark, base_dir), read_table(spark, base_dir, "album_rows"))
+
+
+# analytics over the staged catalogue
+def _memberships(cat: Catalogue) -> DataFrame:
+    return analytics.album_genres(cat.stg_albums, cat.stg_bands, cat.stg_band_genres)
+
+
+def albums_per_year_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.albums_per_year_type(Catalogue(spark, base_dir).stg_albums)
+
+
+def band_discography_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = Catalogue(spark, base_dir)
+    return analytics.band_discography_stats(cat.stg_albums, cat.track_rows)
+
+
+def album_runtime(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.album_runtime(read_table(spark, base_dir, "track_rows"))
+
+
+def album_review_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.album_review_scores(read_table(spark, base_dir, "album_rows"))
+
+
+def genre_review_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = Catalogue(spark, base_dir)
+    return analytics.genre_review_stats(_memberships(cat), analytics.album_review_scores(cat.album_rows))
+
+
+def album_type_mix_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.album_type_mix_by_genre(_memberships(Catalogue(spark, base_dir)))
+
+
+def genre_year_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.genre_year_trend(_memberships(Catalogue(spark, base_dir)))
+
+
+def genre_trend_moving_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    trend = analytics.genre_year_trend(_memberships(Catalogue(spark, base_dir)))
+    return analytics.genre_trend_moving_average(trend)
+
+
+def genre_origin_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.genre_origin_year(_memberships(Catalogue(spark, base_dir)))
+
+
+def top_bands_per_country(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    cat = Catalogue(spark, base_dir)
+    return analytics.top_bands_per_country(cat.stg_bands, cat.stg_albums, k)
+
+
+def shared_albums(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.shared_albums(read_table(spark, base_dir, "album_rows"))
+
+
+def debut_year_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = Catalogue(spark, base_dir)
+    return analytics.debut_year_by_country(cat.stg_bands, cat.stg_albums)
+
+
+def genre_band_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.genre_band_counts(Catalogue(spark, base_dir).stg_band_genres)
+
+
+def genre_cooccurrence_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.genre_cooccurrence_weights(Catalogue(spark, base_dir).stg_band_genres)
+
+
+def genre_pair_jaccard(spark: SparkSession, base_dir: str) -> DataFrame:
+    bridge = Catalogue(spark, base_dir).stg_band_genres
+    return analytics.genre_pair_jaccard(
+        analytics.genre_cooccurrence_weights(bridge), analytics.genre_band_counts(bridge)
+    )
+
+
+def phase_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.phase_transitions(Catalogue(spark, base_dir).stg_band_genres)
+
+
+def top_genres_per_country(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    cat = Catalogue(spark, base_dir)
+    return analytics.top_genres_per_country(cat.stg_bands, cat.stg_band_genres, k)
+
+
+def genre_share_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = Catalogue(spark, base_dir)
+    return analytics.genre_share_by_country(cat.stg_bands, cat.stg_band_genres)
+
+
+def band_status_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.band_status_by_country(Catalogue(spark, base_dir).stg_bands)
+
+
+def country_genre_phase_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = Catalogue(spark, base_dir)
+    return analytics.country_genre_phase_rollup(cat.stg_bands, cat.stg_band_genres)
+
+
+def orphan_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.orphan_rows_report(
+        *[read_table(spark, base_dir, t) for t in ("band_rows", "album_rows", "track_rows", "failed_album_rows")]
+    )
+
+
+def track_number_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.track_number_anomalies(read_table(spark, base_dir, "track_rows"))
+
+
+def duplicate_band_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.duplicate_band_names(Catalogue(spark, base_dir).stg_bands)
+
+
+def track_title_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.track_title_word_counts(read_table(spark, base_dir, "track_rows"))
+
+
+def band_renames(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = Catalogue(spark, base_dir)
+    return analytics.band_renames(cat.stg_bands, cat.table("wh_bands"))
+
+
+# graphs
+def genre_graph_components(spark: SparkSession, base_dir: str, min_bands: int = 2) -> DataFrame:
+    bridge = Catalogue(spark, base_dir).stg_band_genres
+    vertices = bridge.select(F.col("genre_name").alias("id")).distinct()
+    weights = analytics.genre_cooccurrence_weights(bridge)
+    edges = weights.where(F.col("band_count") >= min_bands).select(
+        F.col("genre_a").alias("src"), F.col("genre_b").alias("dst")
+    )
+    comps = graphs.component_sizes(graphs.connected_components(vertices, edges))
+    return comps.select(F.col("id").alias("genre_name"), "component", "size")
+
+
+def genre_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    bridge = Catalogue(spark, base_dir).stg_band_genres
+    vertices = bridge.select(F.col("genre_name").alias("id")).distinct()
+    edges = analytics.genre_cooccurrence_weights(bridge).select(
+        F.col("genre_a").alias("src"), F.col("genre_b").alias("dst"), F.col("band_count").cast("double").alias("weight")
+    )
+    return graphs.pagerank(vertices, edges).select(F.col("id").alias("genre_name"), "rank")
+
+
+def band_split_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    album_rows = read_table(spark, base_dir, "album_rows")
+    pairs = album_rows.select("source_album_id", "source_band_id").distinct()
+    # Link every band of an album to the album's smallest band: a star per
+    # album instead of all pairs, with the same components.
+    hubs = pairs.groupBy("source_album_id").agg(F.min("source_band_id").alias("hub"))
+    edges = (
+        pairs.join(hubs, "source_album_id")
+        .where(F.col("source_band_id") != F.col("hub"))
+        .select(F.col("hub").alias("src"), F.col("source_band_id").alias("dst"))
+        .distinct()
+    )
+    vertices = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
+    comps = graphs.component_sizes(graphs.connected_components(vertices, edges))
+    return comps.select(F.col("id").alias("source_band_id"), "component", "size")
+
+
+# sketches and similarity
+def approx_distinct_genres_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = Catalogue(spark, base_dir)
+    return sketches.approx_distinct_genres_per_country(cat.stg_bands, cat.stg_band_genres)
+
+
+def approx_track_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = Catalogue(spark, base_dir)
+    return sketches.approx_track_length_quantiles(cat.track_rows, cat.stg_albums)
+
+
+def approx_genre_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_genre_heavy_hitters(Catalogue(spark, base_dir).stg_band_genres)
+
+
+def similar_bands_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    cat = Catalogue(spark, base_dir)
+    return sketches.similar_bands_by_genre(cat.stg_bands, cat.stg_band_genres)

@@ -7,7 +7,11 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+from types import ModuleType
+
+from pyspark import cloudpickle
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +20,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 
     Reads ``spark.checkpoint.dir`` from the session configuration, falling back
-    to the folder already set on the SparkContext. Raises when neither is set,
-    because writing scratch data to a local folder would break on a cluster.
+    to the folder already set on the SparkContext. In local mode, where every
+    task runs in this one machine, an unset folder is replaced by a fresh
+    folder of this machine; on a cluster an unset folder is an error, because
+    a machine-local folder would lose checkpoints with their executor.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -28,6 +34,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="riffhouse-checkpoints-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder "
         "(for example an HDFS or object-store path) before running this job"
@@ -37,3 +47,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/riffhouse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(module: ModuleType) -> None:
+    """Send the code of ``module`` with each Python task instead of importing
+    it on the executors.
+
+    The page parsers run in Python workers; shipping them by value means an
+    executor needs only PySpark and pandas, not an installed copy of this
+    package. The module must import nothing from this package.
+    """
+    cloudpickle.register_pickle_by_value(module)
