@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def parse_int32_col(name: str) -> Column:
     """``parse_int32`` for a column given by name."""
     c = F.col(name)
-    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("int"))
 
 
 def is_bad_int32(name: str) -> Column:
@@ -20,7 +20,7 @@ def is_bad_int32(name: str) -> Column:
 
 def parse_int64(c: Column) -> Column:
     """An optional ``-`` and ASCII digits within 64-bit range, else NULL."""
-    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("long"))
 
 
 def duration_seconds(c: Column) -> Column:
@@ -29,8 +29,8 @@ def duration_seconds(c: Column) -> Column:
     Every field is ASCII digits; the fields after the first are two digits
     below 60.
     """
-    m = r"^([0-9]+):([0-5][0-9])$"
-    h = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])$"
+    m = r"^([0-9]+):([0-5][0-9])\z"
+    h = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])\z"
     mm_ss = F.regexp_extract(c, m, 1).try_cast("long") * 60 + F.regexp_extract(c, m, 2).try_cast("long")
     h_mm_ss = (
         F.regexp_extract(c, h, 1).try_cast("long") * 3600

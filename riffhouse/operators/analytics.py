@@ -23,7 +23,7 @@ from riffhouse.functions.text import duration_seconds, is_bad_int32, parse_int32
 from riffhouse.operators.skew import skewed_join
 
 # An album review summary: review count, then the average percentage.
-_REVIEW = r"(?U)^\s*([0-9]+)\s*\(\s*([0-9]+)\s*%\s*\)\s*$"
+_REVIEW = r"(?U)^\s*([0-9]+)\s*\(\s*([0-9]+)\s*%\s*\)\s*\z"
 # A word of a track title: letters, digits and apostrophes.
 _WORD = r"[\p{L}\p{Nd}']+"
 
