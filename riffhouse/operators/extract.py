@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from riffhouse.functions import pages
 from riffhouse.session import ship_by_value
 from riffhouse.functions.text import parse_int32_col, parse_int64
+from riffhouse.operators import crawl
 from riffhouse.operators.crawl import ALBUM_KEY_COLUMNS, pending_albums, with_outcome
 
 # Declared shape of a listing body. The total is read as text because the
@@ -55,7 +56,7 @@ def _none_if_empty(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def _latest(parsed: DataFrame, payload: list[str]) -> DataFrame:
+def latest_pages(parsed: DataFrame, payload: list[str]) -> DataFrame:
     """Latest attempt per (kind, url) with its status and payload, triaged."""
     latest = parsed.groupBy("kind", "url").agg(
         F.max("attempt").alias("attempts"),
@@ -68,19 +69,16 @@ def _latest(parsed: DataFrame, payload: list[str]) -> DataFrame:
 # ---------------------------------------------------------------- listings
 
 
-def latest_listing_pages(responses: DataFrame) -> DataFrame:
-    """Triaged listing URLs with their parsed body (parsed only for status 200).
-
-    Columns: kind, url, attempts, status, outcome, wait_s, valid, total, items.
-    """
-    listing = responses.where(F.col("kind") == "listing")
+def parse_listing_records(listing: DataFrame) -> DataFrame:
+    """One parsed row per listing record: kind, url, attempt, status and,
+    for status 200, whether the body is JSON, its total and its items."""
     body = F.when(
         (F.col("status") == 200) & F.col("body").isNotNull(),
         F.from_json(
             "body", LISTING_BODY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
         ),
     )
-    parsed = listing.select("kind", "url", "attempt", "status", body.alias("_j")).select(
+    return listing.select("kind", "url", "attempt", "status", body.alias("_j")).select(
         "kind",
         "url",
         "attempt",
@@ -89,7 +87,15 @@ def latest_listing_pages(responses: DataFrame) -> DataFrame:
         parse_int64(F.trim(F.col("_j.iTotalRecords"))).alias("total"),
         F.col("_j.aaData").alias("items"),
     )
-    return _latest(parsed, ["valid", "total", "items"])
+
+
+def latest_listing_pages(responses: DataFrame) -> DataFrame:
+    """Triaged listing URLs with their parsed body (parsed only for status 200).
+
+    Columns: kind, url, attempts, status, outcome, wait_s, valid, total, items.
+    """
+    parsed = parse_listing_records(responses.where(F.col("kind") == "listing"))
+    return latest_pages(parsed, ["valid", "total", "items"])
 
 
 def ok_listing_pages(latest_pages: DataFrame) -> DataFrame:
@@ -210,21 +216,26 @@ def latest_discography_pages(responses: DataFrame) -> DataFrame:
     disco = responses.where(F.col("kind") == "discography").select("kind", "url", "attempt", "status", "body")
     ship_by_value(pages)
     parsed = disco.mapInPandas(pages.parse_discography_batches, DISCOGRAPHY_PARSED)
-    return _latest(parsed, ["albums", "error"])
+    return latest_pages(parsed, ["albums", "error"])
 
 
-def latest_album_pages(responses: DataFrame) -> DataFrame:
-    """Triaged album URLs with the parsed track table of the latest attempt.
+def parse_album_records(album: DataFrame) -> DataFrame:
+    """One parsed row per album-page record: kind, url, attempt, status,
+    whether the track table was found, its tracks and an error.
 
     Bodies are parsed only where the status could be ok (present and not the
     retry status), which skips error pages.
     """
-    album = responses.where(F.col("kind") == "album")
-    parse_me = F.col("status").isNotNull() & (F.col("status") != 520)
-    disco = album.select("kind", "url", "attempt", "status", F.when(parse_me, F.col("body")).alias("body"))
     ship_by_value(pages)
-    parsed = disco.mapInPandas(pages.parse_album_batches, ALBUM_PARSED)
-    return _latest(parsed, ["found", "tracks", "error"])
+    parse_me = F.col("status").isNotNull() & (F.col("status") != crawl.ALBUM_RETRY_STATUS)
+    records = album.select("kind", "url", "attempt", "status", F.when(parse_me, F.col("body")).alias("body"))
+    return records.mapInPandas(pages.parse_album_batches, ALBUM_PARSED)
+
+
+def latest_album_pages(responses: DataFrame) -> DataFrame:
+    """Triaged album URLs with the parsed track table of the latest attempt."""
+    parsed = parse_album_records(responses.where(F.col("kind") == "album"))
+    return latest_pages(parsed, ["found", "tracks", "error"])
 
 
 def extract_discographies(latest_pages: DataFrame, listed_bands: DataFrame) -> DataFrame:

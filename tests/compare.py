@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -21,6 +22,8 @@ def _norm(v):
         return (2, tuple(_norm(x) for x in v))
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return (4, str(v.astimezone(dt.timezone.utc).replace(tzinfo=None)))
     if isinstance(v, bool):
         return (3, int(v))
     if isinstance(v, int):
