@@ -1,4 +1,4 @@
-"""Headed CSV files at the edges of the pipeline.
+"""Headed CSV files: how crawl files are exchanged outside Spark.
 
 The crawl files are exchanged as CSV with a header line. Columns are named by
 position from a declared schema, quotes are escaped by doubling, fields may
