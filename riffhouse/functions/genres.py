@@ -166,23 +166,28 @@ def _splitter(pattern: str):
     return lambda p: F.split(p, pattern)
 
 
-def canonicalize_genre_token(token: Column) -> Column:
-    """Step 8: complete dangling hyphens and apply the aliases.
+def _alias_map() -> Column:
+    return F.create_map(*[F.lit(x) for pair in TOKEN_ALIASES for x in pair])
 
-    Returns NULL for a stop token, so callers drop NULL results.
+
+def canonicalize_genre_tokens(tokens: Column) -> Column:
+    """Step 8 over an array of tokens: strip, complete dangling hyphens, apply
+    the aliases and drop stop tokens.
+
+    Each step is its own ``transform`` pass, so every lambda reads its token
+    once; chaining the steps inside one lambda would repeat the earlier steps'
+    work for every later reference.
     """
-    t = strip_ws(token)
-    t = F.when(t.endswith("-"), F.concat(t, F.lit("metal"))).otherwise(t)
-    for alias, canonical in TOKEN_ALIASES:
-        t = F.when(t == alias, F.lit(canonical)).otherwise(t)
-    return F.when(~t.isin(STOP_TOKENS), t)
+    stripped = F.transform(tokens, strip_ws)
+    completed = F.transform(stripped, lambda t: F.when(t.endswith("-"), F.concat(t, F.lit("metal"))).otherwise(t))
+    aliased = F.transform(completed, lambda t: F.coalesce(F.element_at(_alias_map(), t), t))
+    return F.filter(aliased, lambda t: ~t.isin(STOP_TOKENS))
 
 
 def genre_tokens(text: Column) -> Column:
     """Steps 5 to 8: distinct canonical tokens of one phase segment (array)."""
     tokens = tokenize_genres(expand_genre_fusions(normalize_genre_phrases(text)))
-    canonical = F.transform(tokens, canonicalize_genre_token)
-    return F.array_distinct(F.filter(canonical, lambda t: t.isNotNull()))
+    return F.array_distinct(canonicalize_genre_tokens(tokens))
 
 
 def _literal_regex(s: str) -> str:

@@ -2,8 +2,8 @@
 
 A global ``row_number()`` window moves every row into one task, and
 ``monotonically_increasing_id()`` alone leaves gaps that depend on the
-partitioning. Instead the rows are range-partitioned and sorted by the order
-columns, materialised once in the shared checkpoint folder (so that the two
+partitioning. Instead the rows are range-partitioned (into the configured
+number of shuffle partitions) and sorted by the order columns, materialised once in the shared checkpoint folder (so that the two
 passes below see the same partitions even after an executor is lost), the rows
 of each partition are counted, the counts are turned into cumulative offsets
 (one row per partition, a bounded table), and every row gets
@@ -41,8 +41,14 @@ def assign_row_ids(
     single-value column expression evaluated on each row (such as a scalar
     subquery result joined in beforehand). The id column comes first.
     """
-    checkpoint_dir(df.sparkSession)  # fail early when no shared folder is configured
-    ordered = df.orderBy(*[_order_column(c) for c in order_cols]).checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_dir(spark)  # fail early when no shared folder is configured
+    order = [_order_column(c) for c in order_cols]
+    # An explicit range partitioning keeps the configured number of
+    # partitions (AQE would merge a small sort into one task, and every job
+    # reading the numbered table would inherit that single partition).
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     positioned = ordered.select(
         F.spark_partition_id().alias("_rid_part"),
         F.monotonically_increasing_id().alias("_rid_mono"),

@@ -68,16 +68,20 @@ def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
-    max_rounds: int = 500,
-    check_every: int = 5,
+    tolerance: float = 1e-12,
+    max_rounds: int = 400,
+    rounds_per_check: int = 10,
 ) -> DataFrame:
     """(id, rank) of the weighted undirected graph; ranks sum to 1.
 
     ``edges`` has ``src``, ``dst`` and ``weight``; each undirected edge is
     listed once. A vertex without edges spreads its rank evenly over all
-    vertices. Iterates until the total absolute change of a round is below
-    ``tolerance`` (checked every ``check_every`` rounds).
+    vertices. Because that spread is uniform, like the teleport term, the
+    ranks are the normalised solution of ``x = (1 - d) / N + d * M x`` with
+    the rank of edgeless vertices simply dropped from ``M x``; so a round
+    needs no global sum, and rounds run without driver actions. Every
+    ``rounds_per_check`` rounds the values are checkpointed and the total
+    absolute change of the last round is compared with ``tolerance``.
     """
     spark = vertices.sparkSession
     checkpoint_dir(spark)
@@ -90,29 +94,18 @@ def pagerank(
     ).where(F.col("src") != F.col("dst"))
     out_weight = both.groupBy("src").agg(F.sum("weight").alias("_w"))
     links = both.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("share")).checkpoint()
-    sources = out_weight.select(F.col("src").alias("id"), F.lit(True).alias("_linked"))
-    state = nodes.join(sources, "id", "left").select(
-        "id", F.col("_linked").isNotNull().alias("linked"), F.lit(1.0 / n).alias("rank")
-    ).checkpoint()
-    dangling = state.where(~F.col("linked")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    teleport = (1.0 - damping) / n
+    state = nodes.select("id", F.lit(1.0 / n).alias("x"), F.lit(None).cast("double").alias("_prev"))
     for rnd in range(1, max_rounds + 1):
-        spread = links.join(state.select(F.col("id").alias("src"), "rank"), "src")
-        received = spread.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new_state = state.join(received, "id", "left").select(
-            "id",
-            "linked",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("_prev"),
+        spread = links.join(state.select(F.col("id").alias("src"), "x"), "src")
+        received = spread.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("x") * F.col("share")).alias("_in"))
+        state = state.select("id", F.col("x").alias("_prev")).join(received, "id", "left").select(
+            "id", (F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("x"), "_prev"
         )
-        check = rnd % check_every == 0
-        new_state = new_state.checkpoint() if check else new_state.cache()
-        stats = new_state.agg(
-            F.sum(F.when(~F.col("linked"), F.col("rank")).otherwise(F.lit(0.0))).alias("d"),
-            F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("delta"),
-        ).first()
-        dangling, delta = float(stats["d"] or 0.0), float(stats["delta"] or 0.0)
-        state = new_state.drop("_prev")
-        if check and delta < tolerance:
-            break
-    return state.select("id", "rank")
+        if rnd % rounds_per_check == 0 or rnd == max_rounds:
+            state = state.checkpoint()
+            delta = state.agg(F.sum(F.abs(F.col("x") - F.col("_prev")))).first()[0] or 0.0
+            if delta < tolerance:
+                break
+    total = state.agg(F.sum("x")).first()[0]
+    return state.select("id", (F.col("x") / F.lit(total)).alias("rank"))
