@@ -20,11 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SALT_BUCKETS = 64
+# At most this many keys are salted (the heaviest); the broadcast list never
+# grows beyond it. Lighter keys join exactly through the ordinary path.
+MAX_HEAVY_KEYS = 10_000
 
 
-def heavy_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
-    """Keys holding at least ``min_rows`` rows (a small table)."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= min_rows).select(*keys)
+def heavy_keys(df: DataFrame, keys: Sequence[str], min_rows: int, max_keys: int = MAX_HEAVY_KEYS) -> DataFrame:
+    """The heaviest keys holding at least ``min_rows`` rows, at most ``max_keys``."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= min_rows)
+    return counts.orderBy(F.desc("_rows")).limit(max_keys).select(*keys)
 
 
 def skewed_join(
@@ -39,7 +43,7 @@ def skewed_join(
 
     A key is heavy when it holds at least ``min_rows`` rows of ``large``. The
     heavy-key list is part of the plan (no separate action) and holds at most
-    ``rows / min_rows`` keys, so broadcasting it is bounded. ``how`` is
+    ``MAX_HEAVY_KEYS`` keys, so broadcasting it is bounded. ``how`` is
     ``inner`` or ``left``. The result has the columns of a plain join on
     ``keys``.
     """
