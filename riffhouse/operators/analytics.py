@@ -90,18 +90,14 @@ def album_review_scores(album_rows: DataFrame) -> DataFrame:
     return best.select("source_album_id", F.col("_b.n").alias("review_count"), F.col("_b.p").alias("review_pct"))
 
 
-def album_genres(stg_albums: DataFrame, stg_bands: DataFrame, bridge: DataFrame) -> DataFrame:
+def album_genres(stg_albums: DataFrame, facts: DataFrame) -> DataFrame:
     """(genre_name, source_album_id, source_band_id, album_type, year): an
     album belongs to every genre of every staged band row listing it.
 
     The join is salted on heavy band ids, since one band may list a large
     share of all albums.
     """
-    band_genres = (
-        bridge.join(stg_bands.select("stg_band_id", "source_band_id"), "stg_band_id")
-        .select("source_band_id", "genre_name")
-        .distinct()
-    )
+    band_genres = facts.select("source_band_id", "genre_name").distinct()
     albums = stg_albums.select("source_band_id", "source_album_id", "album_type", "year")
     return skewed_join(albums, band_genres, ["source_band_id"]).select(
         "genre_name", "source_album_id", "source_band_id", "album_type", "year"
@@ -217,22 +213,22 @@ def debut_year_by_country(stg_bands: DataFrame, stg_albums: DataFrame) -> DataFr
 # ------------------------------------------------------------ genres
 
 
-def genre_band_counts(bridge: DataFrame) -> DataFrame:
+def genre_band_counts(facts: DataFrame) -> DataFrame:
     """Distinct bands per genre: in any phase, as a core genre, as a phased genre."""
-    return bridge.groupBy("genre_name").agg(
-        F.count_distinct("stg_band_id").alias("bands"),
-        F.count_distinct(F.when(F.col("phase_name").isNull(), F.col("stg_band_id"))).alias("core_bands"),
-        F.count_distinct(F.when(F.col("phase_name").isNotNull(), F.col("stg_band_id"))).alias("phased_bands"),
+    return facts.groupBy("genre_name").agg(
+        F.count_distinct("band").alias("bands"),
+        F.count_distinct(F.when(F.col("phase_name").isNull(), F.col("band"))).alias("core_bands"),
+        F.count_distinct(F.when(F.col("phase_name").isNotNull(), F.col("band"))).alias("phased_bands"),
     )
 
 
-def genre_sets(bridge: DataFrame) -> DataFrame:
+def genre_sets(facts: DataFrame) -> DataFrame:
     """(genres, bands): each distinct sorted genre set and how many bands hold it.
 
     Bands with the same genre set collapse into one row, so pair counting
     below works on distinct sets, not on bands.
     """
-    per_band = bridge.groupBy("stg_band_id").agg(F.array_sort(F.collect_set("genre_name")).alias("genres"))
+    per_band = facts.groupBy("band").agg(F.array_sort(F.collect_set("genre_name")).alias("genres"))
     return per_band.groupBy("genres").agg(F.count(F.lit(1)).alias("bands"))
 
 
@@ -250,13 +246,13 @@ def _set_pairs(genres: Column) -> Column:
     )
 
 
-def genre_cooccurrence_weights(bridge: DataFrame) -> DataFrame:
+def genre_cooccurrence_weights(facts: DataFrame) -> DataFrame:
     """Bands holding each pair of different genres (any phase).
 
     Pairs are generated per distinct genre set and weighted by the number of
     bands holding that set, then summed per pair with map-side combining.
     """
-    pairs = genre_sets(bridge).select(F.explode(_set_pairs(F.col("genres"))).alias("p"), "bands")
+    pairs = genre_sets(facts).select(F.explode(_set_pairs(F.col("genres"))).alias("p"), "bands")
     return pairs.groupBy(F.col("p.genre_a").alias("genre_a"), F.col("p.genre_b").alias("genre_b")).agg(
         F.sum("bands").cast("long").alias("band_count")
     )
@@ -273,23 +269,22 @@ def genre_pair_jaccard(weights: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def phase_transitions(bridge: DataFrame) -> DataFrame:
+def phase_transitions(facts: DataFrame) -> DataFrame:
     """Bands per (early genre, later genre) pair; mid and core are ignored."""
-    early = bridge.where(F.col("phase_name") == "early").select("stg_band_id", F.col("genre_name").alias("from_genre"))
-    later = bridge.where(F.col("phase_name") == "later").select("stg_band_id", F.col("genre_name").alias("to_genre"))
-    pairs = early.join(later, "stg_band_id").select("stg_band_id", "from_genre", "to_genre").distinct()
+    early = facts.where(F.col("phase_name") == "early").select("band", F.col("genre_name").alias("from_genre"))
+    later = facts.where(F.col("phase_name") == "later").select("band", F.col("genre_name").alias("to_genre"))
+    pairs = early.join(later, "band").select("band", "from_genre", "to_genre").distinct()
     return pairs.groupBy("from_genre", "to_genre").agg(F.count(F.lit(1)).alias("band_count"))
 
 
-def _country_genre_bands(stg_bands: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Distinct (country, genre_name, stg_band_id) for bands with a country."""
-    bands = stg_bands.where(F.col("country").isNotNull()).select("stg_band_id", "country")
-    return bridge.select("stg_band_id", "genre_name").distinct().join(bands, "stg_band_id")
+def _country_genre_bands(facts: DataFrame) -> DataFrame:
+    """Distinct (country, genre_name, band) for bands with a country."""
+    return facts.where(F.col("country").isNotNull()).select("country", "genre_name", "band").distinct()
 
 
-def top_genres_per_country(stg_bands: DataFrame, bridge: DataFrame, k: int = 5) -> DataFrame:
+def top_genres_per_country(facts: DataFrame, k: int = 5) -> DataFrame:
     """The k genres per country held by most bands, ties at the boundary kept."""
-    counts = _country_genre_bands(stg_bands, bridge).groupBy("country", "genre_name").agg(
+    counts = _country_genre_bands(facts).groupBy("country", "genre_name").agg(
         F.count(F.lit(1)).alias("band_count")
     )
     return _rank_by_measure(counts, "country", "band_count").where(F.col("rnk") <= k).select(
@@ -297,11 +292,11 @@ def top_genres_per_country(stg_bands: DataFrame, bridge: DataFrame, k: int = 5)
     )
 
 
-def genre_share_by_country(stg_bands: DataFrame, bridge: DataFrame) -> DataFrame:
+def genre_share_by_country(facts: DataFrame) -> DataFrame:
     """Share of a country's genre-tagged bands that hold each genre."""
-    rows = _country_genre_bands(stg_bands, bridge)
+    rows = _country_genre_bands(facts)
     per_genre = rows.groupBy("country", "genre_name").agg(F.count(F.lit(1)).alias("bands"))
-    per_country = rows.select("country", "stg_band_id").distinct().groupBy("country").agg(
+    per_country = rows.select("country", "band").distinct().groupBy("country").agg(
         F.count(F.lit(1)).alias("country_bands")
     )
     return per_genre.join(per_country, "country").select(
@@ -314,13 +309,12 @@ def band_status_by_country(stg_bands: DataFrame) -> DataFrame:
     return stg_bands.groupBy("country", "band_status").agg(F.count_distinct("source_band_id").alias("bands"))
 
 
-def country_genre_phase_rollup(stg_bands: DataFrame, bridge: DataFrame) -> DataFrame:
+def country_genre_phase_rollup(facts: DataFrame) -> DataFrame:
     """Distinct bands by (country, genre, phase) with subtotals per (country,
     genre), per country and overall, labelled by level 0 to 3."""
-    bands = stg_bands.where(F.col("country").isNotNull()).select("stg_band_id", "country")
-    facts = bridge.select("stg_band_id", "genre_name", "phase_name").join(bands, "stg_band_id")
-    rolled = facts.rollup("country", "genre_name", "phase_name").agg(
-        F.grouping_id().alias("_g"), F.count_distinct("stg_band_id").alias("bands")
+    rows = facts.where(F.col("country").isNotNull()).select("country", "genre_name", "phase_name", "band")
+    rolled = rows.rollup("country", "genre_name", "phase_name").agg(
+        F.grouping_id().alias("_g"), F.count_distinct("band").alias("bands")
     )
     level = F.when(F.col("_g") == 0, 0).when(F.col("_g") == 1, 1).when(F.col("_g") == 3, 2).otherwise(3)
     return rolled.select(level.cast("int").alias("level"), "country", "genre_name", "phase_name", "bands")

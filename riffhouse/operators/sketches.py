@@ -24,10 +24,9 @@ QUANTILE_ACCURACY = 10_000
 _SLACK = 1e-9
 
 
-def approx_distinct_genres_per_country(stg_bands: DataFrame, bridge: DataFrame) -> DataFrame:
+def approx_distinct_genres_per_country(facts: DataFrame) -> DataFrame:
     """Approximate number of distinct genres among each country's bands."""
-    bands = stg_bands.where(F.col("country").isNotNull()).select("stg_band_id", "country")
-    rows = bridge.select("stg_band_id", "genre_name").join(bands, "stg_band_id")
+    rows = facts.where(F.col("country").isNotNull())
     return rows.groupBy("country").agg(
         F.approx_count_distinct("genre_name", DISTINCT_RSD).cast("double").alias("distinct_genres")
     )
@@ -54,7 +53,7 @@ def approx_track_length_quantiles(track_rows: DataFrame, stg_albums: DataFrame)
     )
 
 
-def approx_genre_heavy_hitters(bridge: DataFrame, min_share: float = 0.01) -> DataFrame:
+def approx_genre_heavy_hitters(facts: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Genres held by at least ``min_share`` of the tagged bands, with their
     band counts.
 
@@ -63,17 +62,15 @@ def approx_genre_heavy_hitters(bridge: DataFrame, min_share: float = 0.01) -> Da
     frequency sketch here and has no error. The cut-off compares against the
     number of tagged bands.
     """
-    pairs = bridge.select("stg_band_id", "genre_name").distinct()
+    pairs = facts.select("band", "genre_name").distinct()
     counts = pairs.groupBy("genre_name").agg(F.count(F.lit(1)).alias("_bands"))
-    tagged = bridge.agg(F.count_distinct("stg_band_id").alias("n")).first()["n"]
+    tagged = facts.agg(F.count_distinct("band").alias("n")).first()["n"]
     return counts.where(F.col("_bands") >= F.lit(min_share * tagged)).select(
         "genre_name", F.col("_bands").cast("double").alias("est_bands")
     )
 
 
-def similar_bands_by_genre(
-    stg_bands: DataFrame, bridge: DataFrame, min_jaccard: float = 0.8, min_genres: int = 4
-) -> DataFrame:
+def similar_bands_by_genre(facts: DataFrame, min_jaccard: float = 0.8, min_genres: int = 4) -> DataFrame:
     """Band pairs whose genre sets have a Jaccard index of at least ``min_jaccard``.
 
     Prefix filtering: with genres ordered from rarest to most common, two sets
@@ -83,11 +80,7 @@ def similar_bands_by_genre(
     size bound ``|b| >= min_jaccard * |a|``. Every candidate is then checked
     with its exact Jaccard index. This finds every qualifying pair.
     """
-    profiles = (
-        bridge.join(stg_bands.select("stg_band_id", "source_band_id"), "stg_band_id")
-        .select("source_band_id", "genre_name")
-        .distinct()
-    )
+    profiles = facts.select("source_band_id", "genre_name").distinct()
     freq = profiles.groupBy("genre_name").agg(F.count(F.lit(1)).alias("_freq"))
     ranked = profiles.join(freq, "genre_name")
     sizes = ranked.groupBy("source_band_id").agg(F.count(F.lit(1)).alias("_n"))

@@ -34,9 +34,9 @@ STG_TRACK_COLUMNS = [
 ]
 
 
-def stage_bands(band_rows: DataFrame) -> DataFrame:
-    """Distinct band rows, renamed, numbered from 0 by all columns."""
-    renamed = band_rows.select(
+def typed_bands(band_rows: DataFrame) -> DataFrame:
+    """Distinct band rows with staging column names, not numbered."""
+    return band_rows.select(
         "source_band_id",
         F.col("name").alias("band_name"),
         "genre",
@@ -44,17 +44,25 @@ def stage_bands(band_rows: DataFrame) -> DataFrame:
         F.col("status").alias("band_status"),
         F.col("url").alias("band_url"),
     ).distinct()
-    return assign_row_ids(renamed, STG_BAND_COLUMNS, "stg_band_id")
 
 
-def stage_albums(album_rows: DataFrame) -> DataFrame:
-    """Distinct album rows with an integer year; a split album stays one row
-    per band."""
-    typed = album_rows.select(
+def stage_bands(band_rows: DataFrame) -> DataFrame:
+    """Distinct band rows, renamed, numbered from 0 by all columns."""
+    return assign_row_ids(typed_bands(band_rows), STG_BAND_COLUMNS, "stg_band_id")
+
+
+def typed_albums(album_rows: DataFrame) -> DataFrame:
+    """Distinct album rows with an integer year, not numbered."""
+    return album_rows.select(
         "source_band_id", "band_name", "source_album_id", "album_name", "album_type",
         parse_int32_col("year").alias("year"), "review", "album_url",
     ).distinct()
-    numbered = assign_row_ids(typed, STG_ALBUM_ORDER, "stg_album_id")
+
+
+def stage_albums(album_rows: DataFrame) -> DataFrame:
+    """Distinct album rows with an integer year; a split album stays one row
+    per band."""
+    numbered = assign_row_ids(typed_albums(album_rows), STG_ALBUM_ORDER, "stg_album_id")
     return numbered.select("stg_album_id", *STG_ALBUM_COLUMNS)
 
 
@@ -98,6 +106,18 @@ def genre_token_map(band_rows: DataFrame) -> DataFrame:
     return explode_genre_tokens(raw, "raw_genre", ["raw_genre"]).distinct()
 
 
+def genre_facts(bands: DataFrame) -> DataFrame:
+    """(band, source_band_id, country, genre_name, phase_name), distinct.
+
+    ``band`` is the whole staged band row as a struct: the same identity as a
+    staging band id, without numbering the rows. Analyses that only count or
+    join bands use this table and skip the ordering and checkpoint of the id
+    assignment.
+    """
+    keyed = bands.select(F.struct(*STG_BAND_COLUMNS).alias("band"), "source_band_id", "country", "genre")
+    return explode_genre_tokens(keyed, "genre", ["band", "source_band_id", "country"]).distinct()
+
+
 def band_genre_bridge(stg_bands: DataFrame) -> DataFrame:
     """Band-to-(genre, phase) rows, deduplicated and numbered.
 

@@ -104,12 +104,14 @@ def update_bands(bands: DataFrame, stg_bands: DataFrame, countries: DataFrame) -
     )
 
 
-def load_band_genres(genres_view: DataFrame, stg_bands: DataFrame, bands: DataFrame) -> DataFrame:
-    """Re-key the staged bridge to warehouse band ids (a bag: repeated
-    matches repeat)."""
-    keyed = genres_view.join(
-        stg_bands.select("stg_band_id", "source_band_id", "band_name"), "stg_band_id"
-    )
+def load_band_genres(facts: DataFrame, bands: DataFrame) -> DataFrame:
+    """Re-key the staged band genres to warehouse band ids (a bag: a staged
+    band matching two warehouse rows gives both).
+
+    ``facts`` are the distinct (staged band, genre, phase) rows of
+    ``staging.genre_facts``: the bridge rows, keyed by the staged band row.
+    """
+    keyed = facts.select("source_band_id", F.col("band.band_name").alias("band_name"), "genre_name", "phase_name")
     return keyed.join(bands.select("band_id", "source_band_id", "band_name"), ["source_band_id", "band_name"]).select(
         "band_id", "genre_name", "phase_name"
     )

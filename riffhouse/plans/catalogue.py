@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riffhouse.operators import staging as stg
 from riffhouse.operators import warehouse as wh
@@ -49,6 +50,19 @@ class Catalogue:
     def track_rows(self) -> DataFrame:
         return self.table("track_rows")
 
+    # typed staging rows without ids, and the genre facts over them
+    @cached_property
+    def bands_typed(self) -> DataFrame:
+        return stg.typed_bands(self.band_rows)
+
+    @cached_property
+    def albums_typed(self) -> DataFrame:
+        return stg.typed_albums(self.album_rows)
+
+    @cached_property
+    def genre_facts(self) -> DataFrame:
+        return stg.genre_facts(self.bands_typed)
+
     # staging
     @cached_property
     def stg_bands(self) -> DataFrame:
@@ -97,31 +111,36 @@ class Catalogue:
             self.stg_countries, self.stg_tracks, self.stg_genres,
         )
 
+    @cached_property
+    def country_names(self) -> DataFrame:
+        """Distinct staged country names (the country dimension without ids)."""
+        return self.bands_typed.where(F.col("country").isNotNull()).select(F.col("country").alias("country_name")).distinct()
+
     # warehouse from an empty start
     @cached_property
     def countries(self) -> DataFrame:
-        return wh.full_refresh_countries(self.stg_countries)
+        return wh.full_refresh_countries(self.country_names)
 
     @cached_property
     def bands(self) -> DataFrame:
-        return wh.full_refresh_bands(self.stg_bands, self.countries)
+        return wh.full_refresh_bands(self.bands_typed, self.countries)
 
     @cached_property
     def band_genres(self) -> DataFrame:
-        return wh.load_band_genres(self.band_genres_view, self.stg_bands, self.bands)
+        return wh.load_band_genres(self.genre_facts, self.bands)
 
     # incremental load into the previous snapshot
     @cached_property
     def incremental_countries(self) -> DataFrame:
-        return wh.incremental_countries(self.table("wh_countries"), self.stg_countries)
+        return wh.incremental_countries(self.table("wh_countries"), self.country_names)
 
     @cached_property
     def incremental_bands(self) -> DataFrame:
-        return wh.incremental_bands(self.table("wh_bands"), self.stg_bands, self.incremental_countries)
+        return wh.incremental_bands(self.table("wh_bands"), self.bands_typed, self.incremental_countries)
 
     @cached_property
     def incremental_band_genres(self) -> DataFrame:
-        return wh.load_band_genres(self.band_genres_view, self.stg_bands, self.incremental_bands)
+        return wh.load_band_genres(self.genre_facts, self.incremental_bands)
 
     # views
     @cached_property

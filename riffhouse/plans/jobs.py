@@ -73,24 +73,24 @@ def check_unique_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 # warehouse
 def insert_new_countries(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = Catalogue(spark, base_dir)
-    return wh.insert_new_countries(cat.table("wh_countries"), cat.stg_countries)
+    return wh.insert_new_countries(cat.table("wh_countries"), cat.country_names)
 
 
 def soft_delete_countries(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = Catalogue(spark, base_dir)
-    return wh.soft_delete_countries(cat.table("wh_countries"), cat.stg_countries)
+    return wh.soft_delete_countries(cat.table("wh_countries"), cat.country_names)
 
 
 def insert_new_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = Catalogue(spark, base_dir)
-    countries = wh.insert_new_countries(cat.table("wh_countries"), cat.stg_countries)
-    return wh.insert_new_bands(cat.table("wh_bands"), cat.stg_bands, countries)
+    countries = wh.insert_new_countries(cat.table("wh_countries"), cat.country_names)
+    return wh.insert_new_bands(cat.table("wh_bands"), cat.bands_typed, countries)
 
 
 def update_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = Catalogue(spark, base_dir)
-    countries = wh.insert_new_countries(cat.table("wh_countries"), cat.stg_countries)
-    return wh.update_bands(cat.table("wh_bands"), cat.stg_bands, countries)
+    countries = wh.insert_new_countries(cat.table("wh_countries"), cat.country_names)
+    return wh.update_bands(cat.table("wh_bands"), cat.bands_typed, countries)
 
 
 def load_band_genres(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,6 +180,12 @@ class Crawl:
             or DEFAULT_BASE_URL,
         )
 
+    def keep_parsed_pages(self) -> None:
+        """Checkpoint the parsed pages of every kind, for jobs that read them
+        several times (each HTML page is then parsed once)."""
+        for name in ("listing_pages", "discography_pages", "album_pages"):
+            self._cache[name] = getattr(self, name).checkpoint()
+
     def page_plan(self) -> DataFrame:
         totals = crawl.bucket_totals(extract.listing_totals_pages(self.listing_pages))
         return crawl.listing_page_plan(self.spark, totals, self.listing_base_url)
@@ -272,16 +278,16 @@ def new_releases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # analytics over the staged catalogue
 def _memberships(cat: Catalogue) -> DataFrame:
-    return analytics.album_genres(cat.stg_albums, cat.stg_bands, cat.stg_band_genres)
+    return analytics.album_genres(cat.albums_typed, cat.genre_facts)
 
 
 def albums_per_year_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.albums_per_year_type(Catalogue(spark, base_dir).stg_albums)
+    return analytics.albums_per_year_type(Catalogue(spark, base_dir).albums_typed)
 
 
 def band_discography_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = Catalogue(spark, base_dir)
-    return analytics.band_discography_stats(cat.stg_albums, cat.track_rows)
+    return analytics.band_discography_stats(cat.albums_typed, cat.track_rows)
 
 
 def album_runtime(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -316,7 +322,7 @@ def genre_origin_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_bands_per_country(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     cat = Catalogue(spark, base_dir)
-    return analytics.top_bands_per_country(cat.stg_bands, cat.stg_albums, k)
+    return analytics.top_bands_per_country(cat.bands_typed, cat.albums_typed, k)
 
 
 def shared_albums(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -325,45 +331,45 @@ def shared_albums(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def debut_year_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = Catalogue(spark, base_dir)
-    return analytics.debut_year_by_country(cat.stg_bands, cat.stg_albums)
+    return analytics.debut_year_by_country(cat.bands_typed, cat.albums_typed)
 
 
 def genre_band_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.genre_band_counts(Catalogue(spark, base_dir).stg_band_genres)
+    return analytics.genre_band_counts(Catalogue(spark, base_dir).genre_facts)
 
 
 def genre_cooccurrence_weights(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.genre_cooccurrence_weights(Catalogue(spark, base_dir).stg_band_genres)
+    return analytics.genre_cooccurrence_weights(Catalogue(spark, base_dir).genre_facts)
 
 
 def genre_pair_jaccard(spark: SparkSession, base_dir: str) -> DataFrame:
-    bridge = Catalogue(spark, base_dir).stg_band_genres
+    bridge = Catalogue(spark, base_dir).genre_facts
     return analytics.genre_pair_jaccard(
         analytics.genre_cooccurrence_weights(bridge), analytics.genre_band_counts(bridge)
     )
 
 
 def phase_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.phase_transitions(Catalogue(spark, base_dir).stg_band_genres)
+    return analytics.phase_transitions(Catalogue(spark, base_dir).genre_facts)
 
 
 def top_genres_per_country(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     cat = Catalogue(spark, base_dir)
-    return analytics.top_genres_per_country(cat.stg_bands, cat.stg_band_genres, k)
+    return analytics.top_genres_per_country(cat.genre_facts, k)
 
 
 def genre_share_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = Catalogue(spark, base_dir)
-    return analytics.genre_share_by_country(cat.stg_bands, cat.stg_band_genres)
+    return analytics.genre_share_by_country(cat.genre_facts)
 
 
 def band_status_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.band_status_by_country(Catalogue(spark, base_dir).stg_bands)
+    return analytics.band_status_by_country(Catalogue(spark, base_dir).bands_typed)
 
 
 def country_genre_phase_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = Catalogue(spark, base_dir)
-    return analytics.country_genre_phase_rollup(cat.stg_bands, cat.stg_band_genres)
+    return analytics.country_genre_phase_rollup(cat.genre_facts)
 
 
 def orphan_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -377,7 +383,7 @@ def track_number_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_band_names(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.duplicate_band_names(Catalogue(spark, base_dir).stg_bands)
+    return analytics.duplicate_band_names(Catalogue(spark, base_dir).bands_typed)
 
 
 def track_title_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -386,12 +392,12 @@ def track_title_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def band_renames(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = Catalogue(spark, base_dir)
-    return analytics.band_renames(cat.stg_bands, cat.table("wh_bands"))
+    return analytics.band_renames(cat.bands_typed, cat.table("wh_bands"))
 
 
 # graphs
 def genre_graph_components(spark: SparkSession, base_dir: str, min_bands: int = 2) -> DataFrame:
-    bridge = Catalogue(spark, base_dir).stg_band_genres
+    bridge = Catalogue(spark, base_dir).genre_facts
     vertices = bridge.select(F.col("genre_name").alias("id")).distinct()
     weights = analytics.genre_cooccurrence_weights(bridge)
     edges = weights.where(F.col("band_count") >= min_bands).select(
@@ -402,7 +408,7 @@ def genre_graph_components(spark: SparkSession, base_dir: str, min_bands: int =
 
 
 def genre_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
-    bridge = Catalogue(spark, base_dir).stg_band_genres
+    bridge = Catalogue(spark, base_dir).genre_facts
     vertices = bridge.select(F.col("genre_name").alias("id")).distinct()
     edges = analytics.genre_cooccurrence_weights(bridge).select(
         F.col("genre_a").alias("src"), F.col("genre_b").alias("dst"), F.col("band_count").cast("double").alias("weight")
@@ -430,18 +436,18 @@ def band_split_components(spark: SparkSession, base_dir: str) -> DataFrame:
 # sketches and similarity
 def approx_distinct_genres_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = Catalogue(spark, base_dir)
-    return sketches.approx_distinct_genres_per_country(cat.stg_bands, cat.stg_band_genres)
+    return sketches.approx_distinct_genres_per_country(cat.genre_facts)
 
 
 def approx_track_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = Catalogue(spark, base_dir)
-    return sketches.approx_track_length_quantiles(cat.track_rows, cat.stg_albums)
+    return sketches.approx_track_length_quantiles(cat.track_rows, cat.albums_typed)
 
 
 def approx_genre_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sketches.approx_genre_heavy_hitters(Catalogue(spark, base_dir).stg_band_genres)
+    return sketches.approx_genre_heavy_hitters(Catalogue(spark, base_dir).genre_facts)
 
 
 def similar_bands_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = Catalogue(spark, base_dir)
-    return sketches.similar_bands_by_genre(cat.stg_bands, cat.stg_band_genres)
+    return sketches.similar_bands_by_genre(cat.genre_facts)

@@ -139,9 +139,9 @@ def incremental_load(spark: SparkSession, base_dir: str, out_root: str | None =
     folder = new_snapshot_folder(out_root or scratch_path(spark, "warehouse"))
     table_sink(cat.incremental_countries, f"{folder}/countries")
     countries = spark.read.schema(WH_COUNTRIES).parquet(f"{folder}/countries")
-    table_sink(wh.incremental_bands(cat.table("wh_bands"), cat.stg_bands, countries), f"{folder}/bands")
+    table_sink(wh.incremental_bands(cat.table("wh_bands"), cat.bands_typed, countries), f"{folder}/bands")
     bands = spark.read.schema(WH_BANDS).parquet(f"{folder}/bands")
-    table_sink(wh.load_band_genres(cat.band_genres_view, cat.stg_bands, bands), f"{folder}/band_genres")
+    table_sink(wh.load_band_genres(cat.genre_facts, bands), f"{folder}/band_genres")
     commit_snapshot(spark, folder)
     return bands
 
@@ -152,6 +152,7 @@ def resume_track_extraction(
     out_dir: str | None = None,
     saved_tracks_path: str | None = None,
     failures_path: str | None = None,
+    album_pages: DataFrame | None = None,
 ) -> DataFrame:
     """Resume the track crawl: saved tracks plus the tracks parsed for
     pending albums, written as a new checkpoint snapshot with the failed-album
@@ -166,7 +167,7 @@ def resume_track_extraction(
     album_rows = read_table(spark, base_dir, "album_rows")
     # Parsed once and kept in the shared folder: both the checkpoint and the
     # failure file read the parsed pages.
-    pages = Crawl(spark, base_dir).album_pages.checkpoint()
+    pages = album_pages if album_pages is not None else Crawl(spark, base_dir).album_pages.checkpoint()
     pending = crawl.pending_albums(album_rows, saved)
     extracted = extract.extract_tracks(pages, pending)
     table_sink(extract.merge_track_checkpoint(saved, extracted), f"{folder}/track_rows")
@@ -182,6 +183,7 @@ def refresh_catalogue(spark: SparkSession, base_dir: str, out_dir: str | None =
     returns band-genre rows per country and genre over the new warehouse."""
     folder = out_dir or scratch_path(spark, "refresh")
     c = Crawl(spark, base_dir)
+    c.keep_parsed_pages()
     table_sink(extract.listing_scan(c.listing_pages), f"{folder}/files/bands_raw")
     table_sink(c.bands, f"{folder}/files/bands")
     table_sink(extract.band_listing_rejects(c.listing_pages), f"{folder}/files/band_rejects")
@@ -192,7 +194,7 @@ def refresh_catalogue(spark: SparkSession, base_dir: str, out_dir: str | None =
     )
     table_sink(albums, f"{folder}/files/albums")
     table_sink(extract.discography_rejects(c.discography_pages), f"{folder}/files/album_rejects")
-    tracks = resume_track_extraction(spark, base_dir, f"{folder}/files/tracks")
+    tracks = resume_track_extraction(spark, base_dir, f"{folder}/files/tracks", album_pages=c.album_pages)
     cat = Catalogue(
         spark,
         base_dir,

@@ -38,7 +38,7 @@ def test_genre_band_counts(world):
         per[g][0].add(band)
         per[g][1 if p is None else 2].add(band)
     got = {r["genre_name"]: (r["bands"], r["core_bands"], r["phased_bands"])
-           for r in rows(analytics.genre_band_counts(world["cat"].stg_band_genres))}
+           for r in rows(analytics.genre_band_counts(world["cat"].genre_facts))}
     assert got == {g: tuple(len(s) for s in v) for g, v in per.items()}
 
 
@@ -55,7 +55,7 @@ def test_phase_transitions(world):
             for b in later.get(band, ()):
                 counts[(a, b)] += 1
     got = {(r["from_genre"], r["to_genre"]): r["band_count"]
-           for r in rows(analytics.phase_transitions(world["cat"].stg_band_genres))}
+           for r in rows(analytics.phase_transitions(world["cat"].genre_facts))}
     assert got == dict(counts)
 
 
@@ -81,12 +81,12 @@ def test_top_genres_and_shares(world):
                 expected[(c, g)] = (n, rnk)
     cat = world["cat"]
     got = {(r["country"], r["genre_name"]): (r["band_count"], r["rnk"])
-           for r in rows(analytics.top_genres_per_country(cat.stg_bands, cat.stg_band_genres))}
+           for r in rows(analytics.top_genres_per_country(cat.genre_facts))}
     assert got == expected
     tagged = defaultdict(set)
     for (c, _), s in per.items():
         tagged[c] |= s
-    shares = {(r["country"], r["genre_name"]): r for r in rows(analytics.genre_share_by_country(cat.stg_bands, cat.stg_band_genres))}
+    shares = {(r["country"], r["genre_name"]): r for r in rows(analytics.genre_share_by_country(cat.genre_facts))}
     assert set(shares) == set(per)
     for k, s in per.items():
         assert shares[k]["bands"] == len(s)
@@ -105,7 +105,7 @@ def test_rollup(world):
         levels[(3, None, None, None)].add(b)
     cat = world["cat"]
     got = {(r["level"], r["country"], r["genre_name"], r["phase_name"]): r["bands"]
-           for r in rows(analytics.country_genre_phase_rollup(cat.stg_bands, cat.stg_band_genres))}
+           for r in rows(analytics.country_genre_phase_rollup(cat.genre_facts))}
     assert got == {k: len(v) for k, v in levels.items()}
 
 
@@ -229,7 +229,7 @@ def test_sketches(world, spark):
     exact = defaultdict(set)
     for (c, g) in per:
         exact[c].add(g)
-    got = {r["country"]: r["distinct_genres"] for r in rows(sketches.approx_distinct_genres_per_country(cat.stg_bands, cat.stg_band_genres))}
+    got = {r["country"]: r["distinct_genres"] for r in rows(sketches.approx_distinct_genres_per_country(cat.genre_facts))}
     assert got.keys() == exact.keys()
     for c, gs in exact.items():
         assert abs(got[c] - len(gs)) <= 0.05 * len(gs)
@@ -237,7 +237,7 @@ def test_sketches(world, spark):
     holders = defaultdict(set)
     for b, g, _ in world["bridge"]:
         holders[g].add(b)
-    hh = {r["genre_name"]: r["est_bands"] for r in rows(sketches.approx_genre_heavy_hitters(cat.stg_band_genres))}
+    hh = {r["genre_name"]: r["est_bands"] for r in rows(sketches.approx_genre_heavy_hitters(cat.genre_facts))}
     for g, s in holders.items():
         if len(s) >= 0.01 * n:
             assert g in hh and abs(hh[g] - len(s)) <= 0.001 * n
@@ -257,7 +257,7 @@ def test_similar_bands_finds_every_pair(world):
         if j >= 0.8:
             expected[(a, b)] = j
     cat = world["cat"]
-    got = {(r["band_a"], r["band_b"]): r["jaccard"] for r in rows(sketches.similar_bands_by_genre(cat.stg_bands, cat.stg_band_genres))}
+    got = {(r["band_a"], r["band_b"]): r["jaccard"] for r in rows(sketches.similar_bands_by_genre(cat.genre_facts))}
     assert got.keys() == expected.keys()
     for k, j in expected.items():
         assert got[k] == pytest.approx(j)

@@ -107,13 +107,13 @@ def test_cooccurrence_and_jaccard(spark, cat, bridge_rows):
     from riffhouse.operators import analytics
 
     weights = brute.cooccurrence(bridge_rows)
-    got = {(r[0], r[1]): r[2] for r in analytics.genre_cooccurrence_weights(cat.stg_band_genres).collect()}
+    got = {(r[0], r[1]): r[2] for r in analytics.genre_cooccurrence_weights(cat.genre_facts).collect()}
     assert got == weights
     bands = defaultdict(set)
     for band, g, _ in bridge_rows:
         bands[g].add(band)
     jac = analytics.genre_pair_jaccard(
-        analytics.genre_cooccurrence_weights(cat.stg_band_genres), analytics.genre_band_counts(cat.stg_band_genres)
+        analytics.genre_cooccurrence_weights(cat.genre_facts), analytics.genre_band_counts(cat.genre_facts)
     ).collect()
     assert len(jac) == len(weights)
     for r in jac:
@@ -127,7 +127,7 @@ def test_graph_components_and_pagerank(spark, cat, bridge_rows):
     weights = brute.cooccurrence(bridge_rows)
     nodes = {g for _, g, _ in bridge_rows}
     expected = brute.components(nodes, [k for k, w in weights.items() if w >= 2])
-    bridge = cat.stg_band_genres
+    bridge = cat.genre_facts
     vertices = bridge.select(F.col("genre_name").alias("id")).distinct()
     w = analytics.genre_cooccurrence_weights(bridge)
     edges = w.where(F.col("band_count") >= 2).select(F.col("genre_a").alias("src"), F.col("genre_b").alias("dst"))
