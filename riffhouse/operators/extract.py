@@ -56,6 +56,23 @@ def _none_if_empty(c: Column) -> Column:
     return F.when(c != "", c)
 
 
+def spread_for_parsing(records: DataFrame) -> DataFrame:
+    """Spread records over at least as many tasks as the cluster has cores
+    before per-record Python parsing.
+
+    Landed data normally arrives in many files, which already gives enough
+    tasks, and then nothing is moved. Only a batch read with fewer
+    partitions than cores (a small landing, or one large unsplittable row
+    group) is redistributed, so that parsing is not left to a single task.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores)
+
+
 def latest_pages(parsed: DataFrame, payload: list[str]) -> DataFrame:
     """Latest attempt per (kind, url) with its status and payload, triaged."""
     latest = parsed.groupBy("kind", "url").agg(
@@ -213,7 +230,9 @@ ALBUM_PARSED = T.StructType(
 
 def latest_discography_pages(responses: DataFrame) -> DataFrame:
     """Triaged discography URLs with the parsed albums of the latest attempt."""
-    disco = responses.where(F.col("kind") == "discography").select("kind", "url", "attempt", "status", "body")
+    disco = spread_for_parsing(
+        responses.where(F.col("kind") == "discography").select("kind", "url", "attempt", "status", "body")
+    )
     ship_by_value(pages)
     parsed = disco.mapInPandas(pages.parse_discography_batches, DISCOGRAPHY_PARSED)
     return latest_pages(parsed, ["albums", "error"])
@@ -228,7 +247,9 @@ def parse_album_records(album: DataFrame) -> DataFrame:
     """
     ship_by_value(pages)
     parse_me = F.col("status").isNotNull() & (F.col("status") != crawl.ALBUM_RETRY_STATUS)
-    records = album.select("kind", "url", "attempt", "status", F.when(parse_me, F.col("body")).alias("body"))
+    records = spread_for_parsing(
+        album.select("kind", "url", "attempt", "status", F.when(parse_me, F.col("body")).alias("body"))
+    )
     return records.mapInPandas(pages.parse_album_batches, ALBUM_PARSED)
 
 

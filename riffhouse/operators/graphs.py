@@ -68,7 +68,7 @@ def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-10,
     max_rounds: int = 400,
     rounds_per_check: int = 10,
 ) -> DataFrame:
@@ -93,14 +93,23 @@ def pagerank(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     ).where(F.col("src") != F.col("dst"))
     out_weight = both.groupBy("src").agg(F.sum("weight").alias("_w"))
-    links = both.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("share")).checkpoint()
+    shares = both.join(out_weight, "src").select(
+        "src", "dst", (F.col("weight") / F.col("_w")).alias("share"), F.lit(False).alias("is_self")
+    )
+    # One pseudo-edge per vertex to itself, with no share: every vertex is
+    # reached by the round's single join and carries its previous value, so a
+    # round reads the state once and the plan grows linearly between
+    # checkpoints.
+    selves = nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("share"),
+                          F.lit(True).alias("is_self"))
+    links = shares.unionByName(selves).checkpoint()
     teleport = (1.0 - damping) / n
     state = nodes.select("id", F.lit(1.0 / n).alias("x"), F.lit(None).cast("double").alias("_prev"))
     for rnd in range(1, max_rounds + 1):
         spread = links.join(state.select(F.col("id").alias("src"), "x"), "src")
-        received = spread.groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("x") * F.col("share")).alias("_in"))
-        state = state.select("id", F.col("x").alias("_prev")).join(received, "id", "left").select(
-            "id", (F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("x"), "_prev"
+        state = spread.groupBy(F.col("dst").alias("id")).agg(
+            (F.lit(teleport) + F.lit(damping) * F.sum(F.col("x") * F.col("share"))).alias("x"),
+            F.max(F.when(F.col("is_self"), F.col("x"))).alias("_prev"),
         )
         if rnd % rounds_per_check == 0 or rnd == max_rounds:
             state = state.checkpoint()
