@@ -22,6 +22,7 @@ from riffhouse.plans.catalogue import Catalogue
 from riffhouse.plans.jobs import Crawl
 from riffhouse.session import scratch_path
 from riffhouse.sources.tables import (
+    BAND_ROWS,
     FAILED_ALBUM_ROWS,
     TRACK_ROWS,
     WH_BANDS,
@@ -209,3 +210,32 @@ def refresh_catalogue(spark: SparkSession, base_dir: str, out_dir: str | None =
     wh_tables = read_snapshot(spark, snapshot)
     band_countries = wh.band_countries_view(wh_tables["countries"], wh_tables["bands"])
     return reports.country_genre_counts(wh_tables["countries"], band_countries, wh_tables["band_genres"])
+
+
+def crawl_band_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Landed listing pages to band files: the raw four-column rows, the
+    cleaned band file (overwriting) and the rejected items with URL and
+    reason. Returns the cleaned band file."""
+    folder = out_dir or scratch_path(spark, "band-files")
+    c = Crawl(spark, base_dir)
+    pages = c.listing_pages.checkpoint()
+    table_sink(extract.listing_scan(pages), f"{folder}/bands_raw")
+    table_sink(extract.crawl_band_listing(pages), f"{folder}/bands")
+    table_sink(extract.band_listing_rejects(pages), f"{folder}/band_rejects")
+    return spark.read.schema(BAND_ROWS).parquet(f"{folder}/bands")
+
+
+def crawl_album_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Landed discography pages to the album file: the discography URLs
+    planned from the band list, the albums of every ok page (band names from
+    the crawled band listing) and the rejected pages with URL and reason.
+    Returns the album file."""
+    folder = out_dir or scratch_path(spark, "album-files")
+    c = Crawl(spark, base_dir)
+    band_rows = read_table(spark, base_dir, "band_rows")
+    base = crawl.derive_base_url(band_rows, "url") or c.listing_base_url
+    table_sink(crawl.discography_url_plan(band_rows, base), f"{folder}/discography_plan")
+    pages = c.discography_pages.checkpoint()
+    table_sink(extract.extract_discographies(pages, c.bands), f"{folder}/albums")
+    table_sink(extract.discography_rejects(pages), f"{folder}/album_rejects")
+    return spark.read.parquet(f"{folder}/albums")

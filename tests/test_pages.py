@@ -134,3 +134,18 @@ def test_listing_items_and_rejects(spark):
     assert plan.count() == 28
     bad = _responses(spark, [("listing", url, 1, 200, "{not json")])
     assert [r["reason"] for r in extract.band_listing_rejects(extract.latest_listing_pages(bad)).collect()] == ["body is not JSON"]
+
+
+def test_file_jobs_equal_the_queries(spark, scratch_dir):
+    from riffhouse.plans import jobs, refresh
+    from tests.compare import same_rows
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    bands = refresh.crawl_band_files(spark, folder, f"{scratch_dir}/bands")
+    ok, detail = same_rows([tuple(r) for r in bands.collect()], [tuple(r) for r in jobs.crawl_band_listing(spark, folder).collect()])
+    assert ok, detail
+    albums = refresh.crawl_album_files(spark, folder, f"{scratch_dir}/albums")
+    ok, detail = same_rows([tuple(r) for r in albums.collect()], [tuple(r) for r in jobs.extract_discographies(spark, folder).collect()])
+    assert ok, detail
+    assert spark.read.parquet(f"{scratch_dir}/albums/discography_plan").count() > 0
