@@ -24,8 +24,8 @@ def test_second_incremental_load_changes_nothing(spark, folder):
     bands2 = wh.incremental_bands(bands1, cat.bands_typed, countries2)
     ok, detail = same_rows([tuple(r) for r in countries2.collect()], [tuple(r) for r in countries1.collect()])
     assert ok, detail
-    # Bands matched by several staged rows take the values of one of them;
-    # the contract leaves those rows open, so they are left out here.
+    # Bands matched by several staged rows take the values of one of them,
+    # and which one is unspecified, so those rows are left out here.
     ambiguous = cat.bands_typed.groupBy("source_band_id", "band_name").count().where("count > 1")
     keep = ["source_band_id", "band_name"]
     b1 = bands1.join(ambiguous.select(*keep), keep, "left_anti")
