@@ -73,43 +73,53 @@ def approx_genre_heavy_hitters(facts: DataFrame, min_share: float = 0.01) -> Dat
 def similar_bands_by_genre(facts: DataFrame, min_jaccard: float = 0.8, min_genres: int = 4) -> DataFrame:
     """Band pairs whose genre sets have a Jaccard index of at least ``min_jaccard``.
 
-    Prefix filtering: with genres ordered from rarest to most common, two sets
-    reaching the threshold must share a genre among the first
-    ``n - ceil(min_jaccard * n) + 1`` of either set, so candidates are the
-    pairs sharing a prefix genre (rare genres, so small groups), within the
-    size bound ``|b| >= min_jaccard * |a|``. Every candidate is then checked
-    with its exact Jaccard index. This finds every qualifying pair.
+    Bands are first grouped by their exact genre set (profile); candidates
+    are searched among distinct profiles, so common profiles cost one row,
+    not one row per band. Prefix filtering: with genres ordered from rarest
+    to most common, two sets reaching the threshold must share a genre among
+    the first ``n - ceil(min_jaccard * n) + 1`` of either set, so candidate
+    profile pairs share a prefix genre (rare genres, so small groups) within
+    the size bound ``|b| >= min_jaccard * |a|``. Each candidate's exact
+    Jaccard index is checked, then the profile pairs are expanded to band
+    pairs; bands with the same profile pair with each other at index 1. This
+    finds every qualifying pair, and the band pairs produced are exactly the
+    output.
     """
-    profiles = facts.select("source_band_id", "genre_name").distinct()
-    freq = profiles.groupBy("genre_name").agg(F.count(F.lit(1)).alias("_freq"))
-    ranked = profiles.join(freq, "genre_name")
-    sizes = ranked.groupBy("source_band_id").agg(F.count(F.lit(1)).alias("_n"))
-    keep = sizes.where(F.col("_n") >= min_genres)
-    rows = ranked.join(keep, "source_band_id")
-    order = Window.partitionBy("source_band_id").orderBy("_freq", "genre_name")
+    genres = facts.select("source_band_id", "genre_name").distinct()
+    band_sets = genres.groupBy("source_band_id").agg(F.array_sort(F.collect_set("genre_name")).alias("profile"))
+    band_sets = band_sets.where(F.size("profile") >= min_genres)
+    profiles = band_sets.select("profile").distinct().select("profile", F.size("profile").alias("_n"))
+    freq = genres.groupBy("genre_name").agg(F.count(F.lit(1)).alias("_freq"))
+    members = profiles.select("profile", "_n", F.explode("profile").alias("genre_name")).join(freq, "genre_name")
+    order = Window.partitionBy("profile").orderBy("_freq", "genre_name")
     # The small slack keeps float rounding from shortening a prefix.
     prefix_len = F.col("_n") - F.ceil(F.lit(min_jaccard) * F.col("_n") - F.lit(_SLACK)) + 1
-    prefixes = rows.select(
-        "source_band_id", "genre_name", "_n", F.row_number().over(order).alias("_pos"), prefix_len.alias("_plen")
+    prefixes = members.select(
+        "profile", "genre_name", "_n", F.row_number().over(order).alias("_pos"), prefix_len.alias("_plen")
     ).where(F.col("_pos") <= F.col("_plen"))
-    a = prefixes.select(F.col("source_band_id").alias("band_a"), "genre_name", F.col("_n").alias("_na"))
-    b = prefixes.select(F.col("source_band_id").alias("band_b"), "genre_name", F.col("_n").alias("_nb"))
+    a = prefixes.select(F.col("profile").alias("_pa"), "genre_name", F.col("_n").alias("_na"))
+    b = prefixes.select(F.col("profile").alias("_pb"), "genre_name", F.col("_n").alias("_nb"))
     candidates = (
         a.join(b, "genre_name")
         .where(
-            (F.col("band_a") < F.col("band_b"))
+            (F.col("_pa") < F.col("_pb"))
             & (F.col("_nb") >= F.lit(min_jaccard) * F.col("_na") - F.lit(_SLACK))
             & (F.col("_na") >= F.lit(min_jaccard) * F.col("_nb") - F.lit(_SLACK))
         )
-        .select("band_a", "band_b")
+        .select("_pa", "_pb")
         .distinct()
     )
-    sets = rows.groupBy("source_band_id").agg(F.collect_set("genre_name").alias("_g"))
-    ga = sets.select(F.col("source_band_id").alias("band_a"), F.col("_g").alias("_ga"))
-    gb = sets.select(F.col("source_band_id").alias("band_b"), F.col("_g").alias("_gb"))
-    checked = candidates.join(ga, "band_a").join(gb, "band_b").select(
-        "band_a",
-        "band_b",
-        (F.size(F.array_intersect("_ga", "_gb")) / F.size(F.array_union("_ga", "_gb"))).alias("jaccard"),
+    similar = candidates.select(
+        "_pa", "_pb",
+        (F.size(F.array_intersect("_pa", "_pb")) / F.size(F.array_union("_pa", "_pb"))).alias("jaccard"),
+    ).where(F.col("jaccard") >= F.lit(min_jaccard))
+    same = profiles.select(F.col("profile").alias("_pa"), F.col("profile").alias("_pb"), F.lit(1.0).alias("jaccard"))
+    profile_pairs = similar.unionByName(same)
+    left = band_sets.select(F.col("source_band_id").alias("_ba"), F.col("profile").alias("_pa"))
+    right = band_sets.select(F.col("source_band_id").alias("_bb"), F.col("profile").alias("_pb"))
+    # A band has one profile, so each band pair comes from one profile pair;
+    # within one profile only the ordered half is kept.
+    pairs = profile_pairs.join(left, "_pa").join(right, "_pb").where(
+        (F.col("_pa") != F.col("_pb")) | (F.col("_ba") < F.col("_bb"))
     )
-    return checked.where(F.col("jaccard") >= F.lit(min_jaccard))
+    return pairs.select(F.least("_ba", "_bb").alias("band_a"), F.greatest("_ba", "_bb").alias("band_b"), "jaccard")
