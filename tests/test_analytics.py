@@ -257,7 +257,9 @@ def test_similar_bands_finds_every_pair(world):
         if j >= 0.8:
             expected[(a, b)] = j
     cat = world["cat"]
-    got = {(r["band_a"], r["band_b"]): r["jaccard"] for r in rows(sketches.similar_bands_by_genre(cat.genre_facts))}
+    found = rows(sketches.similar_bands_by_genre(cat.genre_facts))
+    got = {(r["band_a"], r["band_b"]): r["jaccard"] for r in found}
+    assert len(found) == len(got)
     assert got.keys() == expected.keys()
     for k, j in expected.items():
         assert got[k] == pytest.approx(j)
