@@ -407,3 +407,30 @@ def band_renames(stg_bands: DataFrame, wh_bands: DataFrame) -> DataFrame:
         F.sum("_w").cast("long").alias("in_warehouse"),
     )
     return per_band.where(F.size("names") >= 2)
+
+
+def genre_country_lift(facts: DataFrame, min_bands: int = 5) -> DataFrame:
+    """How much more often a genre is held by a country's bands than by all
+    bands: lift = (bands of the genre in the country / tagged bands of the
+    country) / (bands of the genre / all tagged bands).
+
+    A lift well above 1 marks a regional scene. Only (country, genre) cells
+    with at least ``min_bands`` bands are reported, so that tiny cells do not
+    dominate. Bands count once per genre in any phase; countries are those of
+    the staged band rows (NULL countries are left out of the country side but
+    count in the overall totals).
+    """
+    pairs = facts.select("band", "country", "genre_name").distinct()
+    total = pairs.select("band").distinct().agg(F.count(F.lit(1)).alias("_all"))
+    per_genre = pairs.select("band", "genre_name").distinct().groupBy("genre_name").agg(
+        F.count(F.lit(1)).alias("genre_bands")
+    )
+    located = pairs.where(F.col("country").isNotNull())
+    per_cell = located.groupBy("country", "genre_name").agg(F.count(F.lit(1)).alias("bands"))
+    per_country = located.select("country", "band").distinct().groupBy("country").agg(
+        F.count(F.lit(1)).alias("country_bands")
+    )
+    all_bands = total.first()["_all"]
+    rows = per_cell.where(F.col("bands") >= min_bands).join(per_country, "country").join(per_genre, "genre_name")
+    lift = (F.col("bands") / F.col("country_bands")) / (F.col("genre_bands") / F.lit(all_bands))
+    return rows.select("country", "genre_name", "bands", "country_bands", "genre_bands", lift.alias("lift"))

@@ -451,3 +451,7 @@ def approx_genre_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_bands_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     cat = Catalogue(spark, base_dir)
     return sketches.similar_bands_by_genre(cat.genre_facts)
+
+
+def genre_country_lift(spark: SparkSession, base_dir: str, min_bands: int = 5) -> DataFrame:
+    return analytics.genre_country_lift(Catalogue(spark, base_dir).genre_facts, min_bands)

@@ -296,3 +296,27 @@ def test_track_length_quantiles(world, spark):
             tol = max(1, 0.01 * len(values))
             ranks = [i + 1 for i, v in enumerate(values) if v == got[t][col]]
             assert any(abs(r - exact_rank) <= tol for r in ranks), (t, col)
+
+
+def test_genre_country_lift(world):
+    country = {b["stg_band_id"]: b["country"] for b in world["bands"]}
+    holders = defaultdict(set)
+    for band, g, _ in world["bridge"]:
+        holders[g].add(band)
+    tagged = {b for b, _, _ in world["bridge"]}
+    cell, in_country = defaultdict(set), defaultdict(set)
+    for band, g, _ in world["bridge"]:
+        c = country[band]
+        if c is not None:
+            cell[(c, g)].add(band)
+            in_country[c].add(band)
+    expected = {}
+    for (c, g), s in cell.items():
+        if len(s) >= 2:
+            lift = (len(s) / len(in_country[c])) / (len(holders[g]) / len(tagged))
+            expected[(c, g)] = (len(s), len(in_country[c]), len(holders[g]), lift)
+    got = {(r["country"], r["genre_name"]): (r["bands"], r["country_bands"], r["genre_bands"], r["lift"])
+           for r in rows(analytics.genre_country_lift(world["cat"].genre_facts, min_bands=2))}
+    assert got.keys() == expected.keys()
+    for k, v in expected.items():
+        assert got[k][:3] == v[:3] and got[k][3] == pytest.approx(v[3])
