@@ -8,7 +8,7 @@ code point), so that a rerun on the same input produces identical tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riffhouse.functions.genres import explode_genre_tokens
@@ -106,16 +106,33 @@ def genre_token_map(band_rows: DataFrame) -> DataFrame:
     return explode_genre_tokens(raw, "raw_genre", ["raw_genre"]).distinct()
 
 
+def band_identity(*cols: str) -> Column:
+    """A narrow identity of a distinct staged band row: its band id and two
+    independent hashes (64 and 32 bits) of all its columns.
+
+    Two different rows share an identity only if they have the same band id
+    and both hashes collide, about one chance in 2**96 for each pair of rows
+    under one band id, so it stands in for the numbered staging id without
+    numbering and without carrying the row's text through every shuffle.
+    """
+    # Spark's hashes skip NULL inputs; a NULL flag per column keeps rows that
+    # differ only in which column is NULL apart.
+    parts = [p for c in cols for p in (F.col(c), F.col(c).isNull())]
+    return F.struct(F.col("source_band_id").alias("id"), F.xxhash64(*parts).alias("h64"), F.hash(*parts).alias("h32"))
+
+
 def genre_facts(bands: DataFrame) -> DataFrame:
-    """(band, source_band_id, country, genre_name, phase_name), distinct.
+    """(band, source_band_id, band_name, country, genre_name, phase_name), distinct.
 
-    ``band`` is the whole staged band row as a struct: the same identity as a
-    staging band id, without numbering the rows. Analyses that only count or
-    join bands use this table and skip the ordering and checkpoint of the id
-    assignment.
+    ``band`` identifies the staged band row (``band_identity``): the same
+    grouping as a staging band id, without numbering the rows. Analyses that
+    only count or join bands use this table and skip the ordering and
+    checkpoint of the id assignment.
     """
-    keyed = bands.select(F.struct(*STG_BAND_COLUMNS).alias("band"), "source_band_id", "country", "genre")
-    return explode_genre_tokens(keyed, "genre", ["band", "source_band_id", "country"]).distinct()
+    keyed = bands.select(
+        band_identity(*STG_BAND_COLUMNS).alias("band"), "source_band_id", "band_name", "country", "genre"
+    )
+    return explode_genre_tokens(keyed, "genre", ["band", "source_band_id", "band_name", "country"]).distinct()
 
 
 def band_genre_bridge(stg_bands: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ def load_band_genres(facts: DataFrame, bands: DataFrame) -> DataFrame:
     ``facts`` are the distinct (staged band, genre, phase) rows of
     ``staging.genre_facts``: the bridge rows, keyed by the staged band row.
     """
-    keyed = facts.select("source_band_id", F.col("band.band_name").alias("band_name"), "genre_name", "phase_name")
+    keyed = facts.select("source_band_id", "band_name", "genre_name", "phase_name")
     return keyed.join(bands.select("band_id", "source_band_id", "band_name"), ["source_band_id", "band_name"]).select(
         "band_id", "genre_name", "phase_name"
     )

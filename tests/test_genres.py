@@ -140,3 +140,12 @@ def test_graph_components_and_pagerank(spark, cat, bridge_rows):
     assert sum(got_r.values()) == pytest.approx(1.0)
     for k, v in ranks.items():
         assert brute.close(got_r[k], v, 1e-4), k
+
+
+def test_band_identity_separates_null_positions(spark):
+    # Made-up rows that differ only in which column holds NULL.
+    rows = [(1, "A", None, "Chile", "Active", "u"), (1, "A", "Chile", None, "Active", "u")]
+    df = spark.createDataFrame(rows, "source_band_id long, band_name string, genre string, country string, "
+                                     "band_status string, band_url string")
+    ids = {tuple(r[0]) for r in df.select(staging.band_identity(*df.columns)).collect()}
+    assert len(ids) == 2
