@@ -131,13 +131,15 @@ def band_listing_pages(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _write_album_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.write.mode("overwrite").parquet(f"{out_dir}/pages/batch_id={batch_id}")
-        failures = batch.where(F.col("status").isNotNull() & F.col("error").isNotNull()).select(
+        # The micro-batch is an ordinary DataFrame here, so the parse can be
+        # spread over the cores when the batch came from few files.
+        parsed = extract.parse_album_records(batch).persist()
+        parsed.write.mode("overwrite").parquet(f"{out_dir}/pages/batch_id={batch_id}")
+        failures = parsed.where(F.col("status").isNotNull() & F.col("error").isNotNull()).select(
             "url", "attempt", "status", "error"
         )
         failures.write.mode("overwrite").parquet(f"{out_dir}/failed_pages/batch_id={batch_id}")
-        batch.unpersist()
+        parsed.unpersist()
 
     return write
 
@@ -145,11 +147,10 @@ def _write_album_batch(out_dir: str):
 def run_response_ingest(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Parse every landed album page (tracks or the lack of a track table)
     and append it to the page log; pages without a track table also go to
-    the failure table."""
+    the failure table. A replayed micro-batch rewrites its own folders."""
     ship_by_value(pages)
     album = stream.where(F.col("kind") == "album")
-    parsed = extract.parse_album_records(album)
-    _run(parsed.writeStream.foreachBatch(_write_album_batch(out_dir)), checkpoint)
+    _run(album.writeStream.foreachBatch(_write_album_batch(out_dir)), checkpoint)
 
 
 def ingested_album_pages(spark: SparkSession, out_dir: str) -> DataFrame:
