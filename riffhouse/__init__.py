@@ -1,4 +1,4 @@
-"""riffhouse: a Spark-native catalogue pipeline for music-archive crawls.
+"""riffhouse: a Spark-native catalogue builder for music-archive crawls.
 
 It turns landed fetch responses and crawl checkpoint files (bands, albums,
 tracks, failures) into staging tables, normalises free-text genre

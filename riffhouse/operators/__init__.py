@@ -1 +1 @@
-"""Operators: DataFrame-to-DataFrame jobs of the catalogue pipeline."""
+"""Operators: DataFrame-to-DataFrame steps of the catalogue jobs."""
