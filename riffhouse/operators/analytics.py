@@ -331,13 +331,15 @@ def orphan_rows_report(
     album_urls = album_rows.select("album_url").distinct()
     album_pairs = album_rows.select("source_band_id", "source_album_id").distinct()
 
-    def missing(name: str, rows: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
-        return rows.join(known, keys, "left_anti").agg(F.count(F.lit(1)).alias("rows")).select(
+    def missing(name: str, rows: DataFrame, known: DataFrame, keys: list[str], salted: bool = False) -> DataFrame:
+        # Keyed by band id alone, one band may hold a large share of the rows.
+        unmatched = skewed_join(rows, known, keys, "left_anti") if salted else rows.join(known, keys, "left_anti")
+        return unmatched.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("check_name"), "rows"
         )
 
     return (
-        missing("album_band_missing", album_rows, band_ids, ["source_band_id"])
+        missing("album_band_missing", album_rows, band_ids, ["source_band_id"], salted=True)
         .unionByName(missing("track_album_missing", track_rows, album_urls, ["album_url"]))
         .unionByName(missing("track_band_mismatch", track_rows, album_pairs, ["source_band_id", "source_album_id"]))
         .unionByName(missing("failure_album_missing", failed_album_rows, album_urls, ["album_url"]))

@@ -44,10 +44,12 @@ def skewed_join(
     A key is heavy when it holds at least ``min_rows`` rows of ``large``. The
     heavy-key list is part of the plan (no separate action) and holds at most
     ``MAX_HEAVY_KEYS`` keys, so broadcasting it is bounded. ``how`` is
-    ``inner`` or ``left``. The result has the columns of a plain join on
-    ``keys``.
+    ``inner``, ``left``, ``left_semi`` or ``left_anti`` (every join that
+    keeps each row of ``large`` at most once per matching row of ``small``
+    and needs no unmatched rows of ``small``). The result has the columns of
+    a plain join on ``keys``.
     """
-    if how not in ("inner", "left"):
+    if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     hot = F.broadcast(heavy_keys(large, keys, min_rows).withColumn("_hot", F.lit(True)))
     salted_large = large.join(hot, list(keys), "left").select(

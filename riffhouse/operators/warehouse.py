@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riffhouse.functions.ids import assign_row_ids
+from riffhouse.operators.skew import skewed_join
 from riffhouse.sources.tables import WH_BANDS, WH_COUNTRIES
 
 BAND_COLUMNS = [f.name for f in WH_BANDS.fields]
@@ -161,7 +162,9 @@ def albums_view(stg_albums: DataFrame, bands: DataFrame) -> DataFrame:
         (F.col("stg_album_id") + 1).alias("album_id"),
         "source_band_id", "band_name", "album_name", "album_type", "year", "review", "album_url",
     )
-    return albums.join(bands.select("band_id", "source_band_id", "band_name"), ["source_band_id", "band_name"]).select(
+    # One band may list a large share of all albums: salt its key.
+    keys = bands.select("band_id", "source_band_id", "band_name")
+    return skewed_join(albums, keys, ["source_band_id", "band_name"]).select(
         "band_id", "album_id", "album_name", "album_type", "year", "review", "album_url"
     )
 

@@ -83,7 +83,9 @@ def build_staging(spark: SparkSession, base_dir: str, out_dir: str | None = None
 
 def new_snapshot_folder(root: str) -> str:
     """A new, not yet committed snapshot folder under ``root``."""
-    version = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    # Nanoseconds since the epoch, zero-padded, so that versions sort in
+    # creation order even when several snapshots are written in one second.
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     return f"{root.rstrip('/')}/v={version}"
 
 

@@ -13,7 +13,7 @@ def test_salted_join_equals_plain_join(spark):
         [(1, i) for i in range(500)] + [(2, 1), (3, 2), (4, 3), (None, 4)], "k long, v long"
     )
     small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (3, "c2"), (None, "n")], "k long, w string")
-    for how in ("inner", "left"):
+    for how in ("inner", "left", "left_semi", "left_anti"):
         salted = skewed_join(large, small, ["k"], how, salt_buckets=7, min_rows=50)
         plain = large.join(small, ["k"], how)
         assert salted.columns == plain.columns
