@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riffhouse.operators.skew import skewed_join
+from riffhouse.operators.skew import heavy_keys, skewed_join
 from riffhouse.session import checkpoint_dir
 
 
@@ -35,10 +35,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     checkpoint_dir(vertices.sparkSession)
     adj = _undirected(edges).checkpoint()
+    by_dst = adj.select(F.col("dst").alias("id"), "src")
+    # High-degree vertices do not change between rounds: find them once.
+    hubs = heavy_keys(by_dst, ["id"], 100_000).checkpoint()
     labels = vertices.select("id").distinct().select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        by_dst = adj.select(F.col("dst").alias("id"), "src")
-        offers = skewed_join(by_dst, labels, ["id"]).groupBy("src").agg(F.min("label").alias("_offer"))
+        offers = skewed_join(by_dst, labels, ["id"], hot_keys=hubs).groupBy("src").agg(F.min("label").alias("_offer"))
         stepped = labels.join(offers.withColumnRenamed("src", "id"), "id", "left").select(
             "id", F.least("label", F.coalesce("_offer", "label")).alias("label")
         )

@@ -38,6 +38,7 @@ def skewed_join(
     how: str = "inner",
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
     min_rows: int = 100_000,
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     """``large.join(small, keys, how)`` with heavy keys of ``large`` salted.
 
@@ -47,11 +48,13 @@ def skewed_join(
     ``inner``, ``left``, ``left_semi`` or ``left_anti`` (every join that
     keeps each row of ``large`` at most once per matching row of ``small``
     and needs no unmatched rows of ``small``). The result has the columns of
-    a plain join on ``keys``.
+    a plain join on ``keys``. ``hot_keys`` may pass a heavy-key list
+    computed earlier (for example once for a join repeated in a loop).
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = F.broadcast(heavy_keys(large, keys, min_rows).withColumn("_hot", F.lit(True)))
+    heavy = hot_keys if hot_keys is not None else heavy_keys(large, keys, min_rows)
+    hot = F.broadcast(heavy.select(*keys).withColumn("_hot", F.lit(True)))
     salted_large = large.join(hot, list(keys), "left").select(
         *large.columns,
         F.when(F.col("_hot"), F.pmod(F.xxhash64(*large.columns), F.lit(salt_buckets))).otherwise(F.lit(0)).alias("_salt"),

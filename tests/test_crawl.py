@@ -165,3 +165,17 @@ def test_crawl_progress_example(spark):
     assert math.isclose(row["pct"], 25.0) and math.isclose(row["estimated_tracks"], 72.0)
     empty = crawl.crawl_progress(albums.limit(0), tracks.limit(0)).first()
     assert empty["pct"] is None and empty["estimated_tracks"] is None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_band_split_components(spark, folder):
+    from tests import brute
+
+    bands_of = defaultdict(set)
+    for a in table(folder, "album_rows"):
+        bands_of[a["source_album_id"]].add(a["source_band_id"])
+    edges = [(min(s), b) for s in bands_of.values() for b in s if b != min(s)]
+    linked = {x for e in edges for x in e}
+    expected = brute.components(linked, edges)
+    got = {r["source_band_id"]: (r["component"], r["size"]) for r in jobs.band_split_components(spark, data_dir(folder)).collect()}
+    assert got == expected
