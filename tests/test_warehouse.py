@@ -57,3 +57,72 @@ def test_full_refresh_numbering(spark):
     for b in bands:
         assert b["deleted"] == 0
     assert cat.bands.where(F.col("country_id").isNull()).count() >= 0
+
+
+def _py(spark, folder, name):
+    return [r.asDict() for r in spark.read.parquet(f"{data_dir(folder)}/{name}.parquet").collect()]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_update_bands_and_change_log(spark, folder):
+    from riffhouse.plans import jobs
+
+    staged = {(b["source_band_id"], b["name"], b["genre"], b["country"], b["status"], b["url"]) for b in _py(spark, folder, "band_rows")}
+    countries = {r["country_name"]: r["country_id"] for r in jobs.insert_new_countries(spark, data_dir(folder)).collect()}
+    old = _py(spark, folder, "wh_bands")
+    expected, open_ids = {}, set()
+    for b in old:
+        options = {(g, countries[c], s, u) for (i, n, g, c, s, u) in staged
+                   if i == b["source_band_id"] and n == b["band_name"] and c is not None and c in countries}
+        if len(options) > 1:
+            open_ids.add(b["band_id"])
+            continue
+        row = dict(b)
+        if options:
+            g, cid, s, u = options.pop()
+            row.update(genre=g, country_id=cid, band_status=s, band_url=u)
+        expected[b["band_id"]] = row
+    got = {r["band_id"]: r.asDict() for r in jobs.update_bands(spark, data_dir(folder)).collect()}
+    assert set(got) == {b["band_id"] for b in old}
+    for bid, row in expected.items():
+        assert got[bid] == row
+    log = {r["band_id"]: (r["change_type"], list(r["changed_columns"])) for r in jobs.warehouse_change_log(spark, data_dir(folder)).collect()}
+    new_ids = {r["band_id"] for r in jobs.insert_new_bands(spark, data_dir(folder)).collect()}
+    assert {b for b, (t, _) in log.items() if t == "inserted"} == new_ids
+    for b in old:
+        if b["band_id"] in open_ids:
+            continue
+        after = expected[b["band_id"]]
+        cols = [c for c in ("genre", "country_id", "band_status", "band_url") if after[c] != b[c]]
+        if cols:
+            assert log[b["band_id"]] == ("updated", cols)
+        else:
+            assert b["band_id"] not in log
+
+
+def test_key_violation_report(spark):
+    from riffhouse.operators import staging
+
+    # Made-up staging rows with one repeated natural key per rule family and
+    # keys holding NULL, which never collide.
+    albums = spark.createDataFrame(
+        [(0, 1, 10), (1, 1, 10), (2, None, 11), (3, None, 11)], "stg_album_id long, source_band_id long, source_album_id long"
+    )
+    bridge = spark.createDataFrame(
+        [(0, 5, "x" * 45, "later"), (1, 5, "x" * 41, "later"), (2, 6, "doom", None), (3, 6, "doom", None)],
+        "stg_band_genre_id long, stg_band_id long, genre_name string, phase_name string",
+    )
+    bands = spark.createDataFrame([(0, 7), (1, 7), (1, 8)], "stg_band_id long, source_band_id long")
+    countries = spark.createDataFrame([(0, "Chile"), (1, "Peru")], "stg_country_id long, country_name string")
+    tracks = spark.createDataFrame([(0,), (0,)], "stg_track_id long")
+    genres = spark.createDataFrame([(0, "a" * 60), (1, "a" * 50 + "b")], "stg_genre_id long, genre_name string")
+    got = {(r["constraint_name"], tuple(r["key_values"])): r["row_count"]
+           for r in staging.check_unique_keys(albums, bridge, bands, countries, tracks, genres).collect()}
+    assert got == {
+        ("dk_albums", ("10", "1")): 2,
+        ("dk_band_genres", ("5", "x" * 40, "later")): 2,
+        ("dk_bands", ("7",)): 2,
+        ("ix_bands_band_id", ("1",)): 2,
+        ("ix_tracks_track_id", ("0",)): 2,
+        ("dk_genres", ("a" * 50,)): 2,
+    }
