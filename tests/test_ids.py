@@ -26,3 +26,26 @@ def test_staging_ids_repeat_across_runs(spark):
     bands_a = sorted(tuple(r) for r in jobs.band_genre_bridge(spark, folder).collect())
     bands_b = sorted(tuple(r) for r in jobs.band_genre_bridge(spark, folder).collect())
     assert bands_a == bands_b
+
+
+def test_results_do_not_depend_on_input_partitioning(spark):
+    from riffhouse.operators import analytics
+    from riffhouse.plans.catalogue import Catalogue
+
+    folder = data_dir("odd")
+    names = ("band_rows", "album_rows", "track_rows")
+    plain = Catalogue(spark, folder)
+    shuffled = Catalogue(
+        spark, folder, **{n: spark.read.parquet(f"{folder}/{n}.parquet").repartition(7) for n in names}
+    )
+
+    def same(a, b):
+        assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+    same(plain.stg_bands, shuffled.stg_bands)
+    same(plain.stg_tracks, shuffled.stg_tracks)
+    same(plain.stg_genre_combos, shuffled.stg_genre_combos)
+    same(plain.bands, shuffled.bands)
+    same(analytics.genre_cooccurrence_weights(plain.genre_facts), analytics.genre_cooccurrence_weights(shuffled.genre_facts))
+    same(analytics.album_genres(plain.albums_typed, plain.genre_facts),
+         analytics.album_genres(shuffled.albums_typed, shuffled.genre_facts))
