@@ -39,19 +39,11 @@ _LINK = r"(?d)^<a href='(.+)'>(.+)</a>$"
 _STATUS = r"(?d)^<span class=\".+\">(.+)</span>$"
 
 BANDS_RAW = ["band", "country", "genre", "status"]
-BAND_COLUMNS = ["source_band_id", "name", "genre", "country", "status", "url"]
-ALBUM_COLUMNS = [
-    "source_band_id", "band_name", "source_album_id", "album_name",
-    "album_type", "year", "review", "album_url",
-]
 TRACK_COLUMNS = [
     "source_band_id", "band_name", "source_album_id", "album_name",
     "album_url", "track_name", "track_number", "track_length",
 ]
 
-REJECT_SCHEMA = "kind string, url string, item int, reason string"
-
-
 def _none_if_empty(c: Column) -> Column:
     return F.when(c != "", c)
 
