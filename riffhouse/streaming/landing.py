@@ -171,6 +171,8 @@ def stream_response_triage(spark: SparkSession, landing_dir: str, out_dir: str |
 
 def stream_fetch_rate(spark: SparkSession, landing_dir: str, out_dir: str | None = None,
                       checkpoint: str | None = None, file_glob: str = "responses*.parquet") -> DataFrame:
+    """Run the hourly fetch-rate stream over everything landed so far; returns
+    fetches and errors per UTC hour and response kind."""
     out = out_dir or scratch_path(spark, "stream-rate")
     run_fetch_rate(response_stream(spark, landing_dir, file_glob), out, checkpoint or f"{out}/_checkpoint")
     return fetch_rate_table(spark, out)
@@ -178,6 +180,9 @@ def stream_fetch_rate(spark: SparkSession, landing_dir: str, out_dir: str | None
 
 def stream_band_listing(spark: SparkSession, landing_dir: str, out_dir: str | None = None,
                         checkpoint: str | None = None, file_glob: str = "responses*.parquet") -> DataFrame:
+    """Run the band-listing stream over everything landed so far; returns the
+    cleaned band rows of each listing URL's highest attempt (rejects are
+    written beside them)."""
     out = out_dir or scratch_path(spark, "stream-bands")
     run_band_listing(response_stream(spark, landing_dir, file_glob), out, checkpoint or f"{out}/_checkpoint")
     latest = band_listing_pages(spark, out)
