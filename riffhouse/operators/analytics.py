@@ -436,3 +436,23 @@ def genre_country_lift(facts: DataFrame, min_bands: int = 5) -> DataFrame:
     rows = per_cell.where(F.col("bands") >= min_bands).join(per_country, "country").join(per_genre, "genre_name")
     lift = (F.col("bands") / F.col("country_bands")) / (F.col("genre_bands") / F.lit(all_bands))
     return rows.select("country", "genre_name", "bands", "country_bands", "genre_bands", lift.alias("lift"))
+
+
+def album_track_gaps_by_band(track_rows: DataFrame) -> DataFrame:
+    """Per band with saved tracks: albums saved, albums whose track numbers
+    are not exactly 1 to n (as ``track_number_anomalies``), and their share,
+    to rank the bands whose checkpoints most need a re-crawl.
+
+    Both counts come from per-album rows aggregated per band with map-side
+    combining, so a band with a large share of the tracks costs one row per
+    task.
+    """
+    albums = distinct_tracks(track_rows).select("source_band_id", "source_album_id").distinct()
+    saved = albums.groupBy("source_band_id").agg(F.count(F.lit(1)).alias("albums"))
+    gaps = track_number_anomalies(track_rows).groupBy("source_band_id").agg(
+        F.count(F.lit(1)).alias("albums_with_gaps")
+    )
+    rows = saved.join(gaps, "source_band_id", "left").select(
+        "source_band_id", "albums", F.coalesce(F.col("albums_with_gaps"), F.lit(0)).alias("albums_with_gaps")
+    )
+    return rows.select("*", (F.col("albums_with_gaps") / F.col("albums")).alias("gap_share"))

@@ -530,3 +530,8 @@ def similar_bands_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
 def genre_country_lift(spark: SparkSession, base_dir: str, min_bands: int = 5) -> DataFrame:
     """How much more often a genre occurs among a country's bands than overall."""
     return analytics.genre_country_lift(Catalogue(spark, base_dir).genre_facts, min_bands)
+
+
+def album_track_gaps_by_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per band: saved albums, albums with track-number gaps or repeats, and their share."""
+    return analytics.album_track_gaps_by_band(read_table(spark, base_dir, "track_rows"))

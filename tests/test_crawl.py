@@ -179,3 +179,28 @@ def test_band_split_components(spark, folder):
     expected = brute.components(linked, edges)
     got = {r["source_band_id"]: (r["component"], r["size"]) for r in jobs.band_split_components(spark, data_dir(folder)).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_album_track_gaps_by_band(spark, folder):
+    tracks = {tuple(sorted(t.items())) for t in table(folder, "track_rows")}
+    per_album = defaultdict(list)
+    for t in map(dict, tracks):
+        n = t["track_number"]
+        num = int(n) if n is not None and re.fullmatch(r"-?[0-9]+", n) and -2**31 <= int(n) < 2**31 else None
+        per_album[(t["source_band_id"], t["source_album_id"])].append(num)
+    saved, gaps = defaultdict(int), defaultdict(int)
+    for (band, _), nums in per_album.items():
+        saved[band] += 1
+        known = [x for x in nums if x is not None]
+        top = max(known) if known else None
+        missing = max((top or 0) - len({x for x in known if x >= 1}), 0)
+        repeated = len(nums) - len(set(known)) - (len(nums) - len(known))
+        if len(nums) != len(known) or repeated > 0 or missing > 0 or (top is not None and top > len(nums)):
+            gaps[band] += 1
+    got = {r["source_band_id"]: (r["albums"], r["albums_with_gaps"], r["gap_share"])
+           for r in jobs.album_track_gaps_by_band(spark, data_dir(folder)).collect()}
+    assert got.keys() == saved.keys()
+    for band, n in saved.items():
+        assert got[band][:2] == (n, gaps[band])
+        assert got[band][2] == pytest.approx(gaps[band] / n)
