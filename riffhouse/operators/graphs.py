@@ -6,8 +6,9 @@ reads one or two numbers per round to decide whether to stop. Vertex values
 are checkpointed to the shared checkpoint folder every few rounds so that the
 lineage stays short and a lost executor costs at most those rounds.
 
-Edges of a high-degree vertex (a band on thousands of splits, or the root
-label of a large component) go through ``skewed_join``.
+A high-degree vertex (a band on thousands of splits, or the root of a large
+component) is summed up by a partial aggregation and joined through a plain
+equi-join, whose heavy partitions adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -15,49 +16,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riffhouse.operators.skew import heavy_keys, skewed_join
 from riffhouse.session import checkpoint_dir
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.where(F.col("src") != F.col("dst")).distinct()
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): the smallest vertex id of each vertex's component.
 
     ``vertices`` has a column ``id`` and ``edges`` columns ``src`` and ``dst``
-    of the same orderable type. Each round takes the smallest label among a
-    vertex and its neighbours, then jumps to the label's own label, which
-    halves long chains; the labels never leave the component. Stops when a
-    round changes no label.
+    of the same orderable type. Each round hangs every vertex's larger
+    neighbours, then its smaller ones, on the smallest vertex around it
+    (large-star and small-star), so long chains fold in a number of rounds
+    that grows with the logarithm of their length. Runs until a round changes
+    no link; there is no limit on rounds.
     """
     checkpoint_dir(vertices.sparkSession)
-    adj = _undirected(edges).checkpoint()
-    by_dst = adj.select(F.col("dst").alias("id"), "src")
-    # High-degree vertices do not change between rounds: find them once.
-    hubs = heavy_keys(by_dst, ["id"], 100_000).checkpoint()
-    labels = vertices.select("id").distinct().select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = skewed_join(by_dst, labels, ["id"], hot_keys=hubs).groupBy("src").agg(F.min("label").alias("_offer"))
-        stepped = labels.join(offers.withColumnRenamed("src", "id"), "id", "left").select(
-            "id", F.least("label", F.coalesce("_offer", "label")).alias("label")
-        )
-        parents = stepped.select(F.col("id").alias("label"), F.col("label").alias("_grand"))
-        jumped = skewed_join(stepped, parents, ["label"]).select(
-            "id", F.least("label", "_grand").alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "id")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+    links = (
+        edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+        .where(F.col("u") != F.col("v"))
+        .distinct()
+        .checkpoint()
+    )
+    before = None
+    while True:
+        after = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.pmod(F.hash("u", "v"), F.lit(1 << 20)))).first()
+        if after == before or after[0] == 0:
             break
-    return labels.select("id", F.col("label").alias("component"))
+        before = after
+        around = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = around.groupBy("u").agg(F.min(F.least("u", "v")).alias("low"))
+        hung = around.join(lowest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("low").alias("v"))
+        lowest = hung.groupBy("u").agg(F.min("v").alias("low"))
+        folded = hung.join(lowest, "u").where(F.col("v") != F.col("low")).select(F.col("v").alias("u"), F.col("low").alias("v"))
+        links = folded.unionByName(lowest.withColumnRenamed("low", "v")).distinct().checkpoint()
+    return (
+        vertices.select("id").distinct().join(links.withColumnRenamed("u", "id"), "id", "left")
+        .select("id", F.coalesce("v", "id").alias("component"))
+    )
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
@@ -118,5 +112,7 @@ def pagerank(
             delta = state.agg(F.sum(F.abs(F.col("x") - F.col("_prev")))).first()[0] or 0.0
             if delta < tolerance:
                 break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_rounds} rounds; allow more rounds or a larger tolerance")
     total = state.agg(F.sum("x")).first()[0]
     return state.select("id", (F.col("x") / F.lit(total)).alias("rank"))
