@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-ROWS = 256
+ROWS = 1024
 
 
 def map_texts(df: DataFrame, column: str, fields: str, function: Callable[[list], list]) -> DataFrame:

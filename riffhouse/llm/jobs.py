@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riffhouse.llm import decontaminate, html_text, licenses, packing, quality, secret_scan, simhash, tokens
+from riffhouse.llm import decontaminate, html_text, licenses, packing, quality, secret_scan, simhash, substring_dedup, tokens
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -24,6 +24,12 @@ def _tokenizer(folder: str | None, file: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
 
 
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document, what remains without passages seen earlier."""
+    found = substring_dedup.remove_repeats(_table(spark, base_dir, "documents"), lambda kept: F.sha2(kept, 256))
+    return found.withColumnRenamed("kept", "kept_sha256")
+
+
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Figures and verdict of the quality rules for every document."""
     return quality.score(_table(spark, base_dir, "documents"))

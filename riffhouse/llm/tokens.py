@@ -11,7 +11,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from functools import cache
+from itertools import chain
 
+import numpy as np
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
@@ -55,41 +57,57 @@ class PieceCounts(dict):
         return sum(n * self[p] for p, n in often.items())
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids, as little-endian unsigned 32-bit numbers, by blank-free string.
 
-    For tokenizers that drop white space and never join characters across it.
-    A word with ASCII punctuation behind it is put together from its parts.
+    For byte-pair tokenizers that mark word ends, drop white space and never
+    join characters across it. A word of letters with ASCII punctuation behind
+    it is put together from both parts.
     """
 
     TAIL = ".,;:!?*$%&#()="
 
     def __init__(self, path: str) -> None:
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
-
-    def learn(self, strings: set[str]) -> None:
-        parts = {}
-        for s in strings:
-            core = s.rstrip(self.TAIL)
-            parts[s] = (core, s[len(core) :]) if core.isalpha() else (s, "")
-        new = list({p for pair in parts.values() for p in pair if p and p not in self.words})
-        for p, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.words[p] = b"".join(i.to_bytes(4, "little") for i in encoded.ids)
-        self.words[""] = b""
-        self.update((s, self.words[a] + self.words[b]) for s, (a, b) in parts.items())
-        if len(self.words) > KEPT:
-            self.words.clear()
-
-    def encode(self, text: str) -> bytes:
-        strings = text.replace("\n", " ").split(" ")
-        new = {s for s in strings if s not in self}
-        if len(self) + len(new) > KEPT:
-            self.clear()
-            new = set(strings)
-        if new:
-            self.learn(new)
-        return b"".join(map(self.__getitem__, strings))
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.strings: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def _tokenize(self, strings: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+
+    def _learn_words(self, words: list[str]) -> None:
+        """All words in one call, told apart by their word ends."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+        if len(ends) == len(words):
+            joined = ids.tobytes()
+            self.parts.update(zip(words, (joined[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+        else:  # lower case or composition has split a word
+            self.parts.update(zip(words, self._tokenize(words), strict=True))
+
+    def _learn(self, strings: set[str]) -> None:
+        cores = {s: s.rstrip(self.TAIL) for s in strings}
+        words = {c for c in cores.values() if c.isalpha()}
+        self._learn_words(list(words.difference(self.parts)))
+        others = {s[len(c) :] if c in words else s for s, c in cores.items()}
+        others = list(others.difference(self.parts))
+        self.parts.update(zip(others, self._tokenize(others), strict=True))
+        self.strings.update((s, self.parts[c] + self.parts[s[len(c) :]] if c in words else self.parts[s]) for s, c in cores.items())
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        held = set(chain.from_iterable(split))
+        new = held.difference(self.strings)
+        if len(self.strings) + len(new) > KEPT:
+            self.strings.clear()
+            self.parts = {"": b""}
+            new = held
+        self._learn(new)
+        ids = {s: self.strings[s] for s in held}  # small enough to stay in the processor's cache
+        return [b"".join(map(ids.__getitem__, strings)) for strings in split]
 
 
 @cache
