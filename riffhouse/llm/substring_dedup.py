@@ -29,7 +29,9 @@ an empty result.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Callable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +42,7 @@ LENGTH = 100
 GRAM = 32
 STEP = 4
 BLOCK = 1 << 20
-INDEX_BYTES = 3_000_000
+INDEX_BYTES = 400_000
 LAST_ID = (1 << 63) - 1
 
 
@@ -131,22 +133,21 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     n = len(text)
     ends = np.flatnonzero(text == 0)
     left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(n) + 1
-    codes = np.cumsum(np.bincount(text) > 0)[text] - 1
-    bits = max(1, int(codes.max()).bit_length())
-    step, rank = 63 // bits, np.zeros(n, np.int64)
-    for i in range(min(step, n)):
-        rank <<= bits
-        rank[: n - i] |= np.where(left[: n - i] > i, codes[i:], 0)
+    codes, step = np.cumsum(np.bincount(text) > 0)[text] - 1, 1
     while True:
-        order = np.argsort(rank)
-        ordered = rank[order]
-        rank[order] = np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1])))
-        if step >= left.max() or rank[order[-1]] == n - 1:
-            return np.argsort(rank * n + np.arange(n))
-        following = np.zeros(n, np.int64)
-        following[:-step] = np.where(left[:-step] > step, rank[step:] + 1, 0)
-        rank = rank * (n + 1) + following
-        step *= 2
+        # As many ranks of following stretches as fit make up the next sort key.
+        bits, key = max(1, int(codes.max()).bit_length()), np.zeros(n, np.int64)
+        for ahead in range(0, 63 // bits * step, step):
+            key <<= bits
+            if ahead < n:
+                key[: n - ahead] |= np.where(left[: n - ahead] > ahead, codes[ahead:], 0)
+        step *= 63 // bits
+        last = step >= left.max()
+        order = np.argsort(key, kind="stable" if last else "quicksort")
+        key = key[order]
+        codes[order] = np.cumsum(np.concatenate(([1], key[1:] != key[:-1])))
+        if last or codes[order[-1]] == n:
+            return order
 
 
 def repeated(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -184,13 +185,17 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(key, start, size) of repeated ranges, from pieces sorted by where they meet."""
 
     def judged(rows: list[tuple]) -> pa.RecordBatch:
-        seen, kept, out = set(), [], []
-        for _, _, key, start, size, piece in sorted(rows, key=lambda r: r[1:4]):
+        seen, firsts, out = set(), [], []
+        for meet, _, key, start, size, piece in sorted(rows, key=itemgetter(1, 2, 3)):
             if piece is None or piece in seen:
                 out.append((key, start, size))
             else:
                 seen.add(piece)
-                kept.append((key, start, size, piece))
+                firsts.append((key, start, size, piece, meet))
+        # Strings of one piece have one anchor at different distances, so they
+        # differ; a piece that met no other has nothing to be compared with.
+        met = Counter(f[4] for f in firsts)
+        kept = [f for f in firsts if met[f[4]] > 1]
         ends = np.cumsum([len(k[3]) + 1 for k in kept], dtype=np.int64)
         text = np.frombuffer(b"\0".join([*(k[3] for k in kept), b""]), np.uint8).astype(np.int64) + 1
         text[ends - 1] = 0
@@ -198,7 +203,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.flatnonzero(np.diff(marks, prepend=False, append=False))
         owners = np.searchsorted(ends, edges[::2], "right")
         for start, end, owner in zip(edges[::2].tolist(), edges[1::2].tolist(), owners.tolist(), strict=True):
-            key, at, size, _ = kept[owner]
+            key, at, size, *_ = kept[owner]
             out.append((key, at + start - int(ends[owner]) + size + 1, end - start + LENGTH - 1))
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*out, strict=True) if out else ((), (), ()))], names=["key", "start", "size"])
 
