@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from riffhouse.llm.batches import map_texts
 
-KEPT = 1_000_000
+KEPT = 800_000
 
 
 class PieceCounts(dict):
@@ -72,7 +72,6 @@ class WordIds:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.strings: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
 
     def _tokenize(self, strings: list[str]) -> list[bytes]:
@@ -88,25 +87,19 @@ class WordIds:
         else:  # lower case or composition has split a word
             self.parts.update(zip(words, self._tokenize(words), strict=True))
 
-    def _learn(self, strings: set[str]) -> None:
-        cores = {s: s.rstrip(self.TAIL) for s in strings}
-        words = {c for c in cores.values() if c.isalpha()}
-        self._learn_words(list(words.difference(self.parts)))
-        others = {s[len(c) :] if c in words else s for s, c in cores.items()}
-        others = list(others.difference(self.parts))
-        self.parts.update(zip(others, self._tokenize(others), strict=True))
-        self.strings.update((s, self.parts[c] + self.parts[s[len(c) :]] if c in words else self.parts[s]) for s, c in cores.items())
-
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        held = set(chain.from_iterable(split))
-        new = held.difference(self.strings)
-        if len(self.strings) + len(new) > KEPT:
-            self.strings.clear()
+        cores = {s: s.rstrip(self.TAIL) for s in set(chain.from_iterable(split))}
+        words = set(filter(str.isalpha, cores.values()))
+        others = {s[len(c) :] if c in words else s for s, c in cores.items()}
+        if len(self.parts) > KEPT:
             self.parts = {"": b""}
-            new = held
-        self._learn(new)
-        ids = {s: self.strings[s] for s in held}  # small enough to stay in the processor's cache
+        if new := list(words.difference(self.parts)):
+            self._learn_words(new)
+        new = list(others.difference(self.parts))
+        self.parts.update(zip(new, self._tokenize(new), strict=True))
+        parts = self.parts
+        ids = {s: parts[c] + parts[s[len(c) :]] if c in words else parts[s] for s, c in cores.items()}
         return [b"".join(map(ids.__getitem__, strings)) for strings in split]
 
 
