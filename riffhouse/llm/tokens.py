@@ -2,8 +2,8 @@
 
 Subword tokenizers treat each pre-token (about a word) on its own, and a
 corpus repeats its words. So a task keeps what it has learnt about a pre-token
-and looks it up for every further document. What is kept is bounded and starts
-afresh when full, which changes speed but no result.
+and looks it up for every further document. What is kept is bounded, which changes
+speed but no result.
 """
 
 from __future__ import annotations
@@ -20,10 +20,16 @@ from pyspark.sql import DataFrame
 
 from riffhouse.llm.batches import map_texts
 
-KEPT = 800_000
+KEPT = 700_000
 
 
-class PieceCounts(dict):
+def _short(known: dict) -> dict:
+    """What to keep when full: short strings, which recur most, if they are few."""
+    kept = {s: value for s, value in known.items() if len(s) < 8}
+    return kept if len(kept) < KEPT // 2 else {s: known[s] for s in ("", " ") if s in known}
+
+
+class PieceCounts:
     """Number of sentencepiece pieces by pre-token.
 
     A pre-token is a run of blanks with the characters after it. Splitting
@@ -38,23 +44,23 @@ class PieceCounts(dict):
         self.model = sentencepiece.SentencePieceProcessor(model_file=model)
         if any(self.MARK in self.model.id_to_piece(i).lstrip(self.MARK) for i in range(self.model.vocab_size())):
             raise ValueError(f"{model} has pieces that go across blanks; its texts can't be split into pre-tokens")
+        self.known = {"": 0, " ": 1}  # a blank at the end of a text is a piece
 
     def learn(self, pretokens: list[str]) -> None:
-        if len(self) + len(pretokens) > KEPT:
-            self.clear()
-        self.update(zip(pretokens, map(len, self.model.encode([p[1:] for p in pretokens], num_threads=1)), strict=True))
-        self[" "] = 1  # a blank at the end of a text
+        self.known.update(zip(pretokens, map(len, self.model.encode([p[1:] for p in pretokens], num_threads=1)), strict=True))
 
     def count(self, text: str) -> int:
         if not text:
             return 0
+        if len(self.known) > KEPT:
+            self.known = _short(self.known)
         plain = " " + text.replace(self.MARK, " ")
         if "  " in plain or plain[-1] == " ":
             often = Counter(re.findall(r" +[^ ]*", plain))
         else:
             often = Counter(f" {w}" for w in plain[1:].split(" "))
-        self.learn([p for p in often if p not in self])
-        return sum(n * self[p] for p, n in often.items())
+        self.learn([p for p in often if p not in self.known])
+        return sum(n * self.known[p] for p, n in often.items())
 
 
 class WordIds:
@@ -72,6 +78,7 @@ class WordIds:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.strings: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
 
     def _tokenize(self, strings: list[str]) -> list[bytes]:
@@ -87,19 +94,23 @@ class WordIds:
         else:  # lower case or composition has split a word
             self.parts.update(zip(words, self._tokenize(words), strict=True))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        cores = {s: s.rstrip(self.TAIL) for s in set(chain.from_iterable(split))}
+    def _learn(self, strings: set[str]) -> None:
+        cores = {s: s.rstrip(self.TAIL) for s in strings}
         words = set(filter(str.isalpha, cores.values()))
-        others = {s[len(c) :] if c in words else s for s, c in cores.items()}
-        if len(self.parts) > KEPT:
-            self.parts = {"": b""}
         if new := list(words.difference(self.parts)):
             self._learn_words(new)
-        new = list(others.difference(self.parts))
-        self.parts.update(zip(new, self._tokenize(new), strict=True))
-        parts = self.parts
-        ids = {s: parts[c] + parts[s[len(c) :]] if c in words else parts[s] for s, c in cores.items()}
+        others = {s[len(c) :] if c in words else s for s, c in cores.items()}
+        others = list(others.difference(self.parts))
+        self.parts.update(zip(others, self._tokenize(others), strict=True))
+        self.strings.update((s, self.parts[c] + self.parts[s[len(c) :]] if c in words else self.parts[s]) for s, c in cores.items())
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if len(self.strings) > KEPT:
+            self.strings, self.parts = _short(self.strings), _short(self.parts)
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        held = set(chain.from_iterable(split))
+        self._learn(held.difference(self.strings))
+        ids = {s: self.strings[s] for s in held}  # small enough to stay in the processor's cache
         return [b"".join(map(ids.__getitem__, strings)) for strings in split]
 
 
