@@ -27,14 +27,14 @@ def duration_seconds(c: Column) -> Column:
     """Seconds of a length ``m:ss``, ``mm:ss`` or ``h:mm:ss``; NULL otherwise.
 
     Every field is ASCII digits; the fields after the first are two digits
-    below 60.
+    below 60. A length beyond 64-bit range is NULL too.
     """
     m = r"^([0-9]+):([0-5][0-9])\z"
     h = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])\z"
-    mm_ss = F.regexp_extract(c, m, 1).try_cast("long") * 60 + F.regexp_extract(c, m, 2).try_cast("long")
-    h_mm_ss = (
-        F.regexp_extract(c, h, 1).try_cast("long") * 3600
-        + F.regexp_extract(c, h, 2).try_cast("long") * 60
-        + F.regexp_extract(c, h, 3).try_cast("long")
-    )
+
+    def seconds(pattern: str, group: int, unit: int) -> Column:
+        return F.try_multiply(F.regexp_extract(c, pattern, group).try_cast("long"), F.lit(unit))
+
+    mm_ss = F.try_add(seconds(m, 1, 60), seconds(m, 2, 1))
+    h_mm_ss = F.try_add(F.try_add(seconds(h, 1, 3600), seconds(h, 2, 60)), seconds(h, 3, 1))
     return F.when(c.rlike(m), mm_ss).when(c.rlike(h), h_mm_ss)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from riffhouse.functions.genres import strip_ws
 from riffhouse.functions.text import duration_seconds, is_bad_int32, parse_int32_col
+from riffhouse.functions.series import explode_series
 from riffhouse.operators.skew import skewed_join
 
 # An album review summary: review count, then the average percentage.
@@ -143,7 +144,7 @@ def genre_trend_moving_average(trend: DataFrame) -> DataFrame:
     vocabulary and the calendar bound it, whatever the number of albums.
     """
     spans = trend.groupBy("genre_name").agg(F.min("year").alias("_first"), F.max("year").alias("_last"))
-    years = spans.select("genre_name", F.explode(F.sequence("_first", "_last")).alias("year"))
+    years = explode_series(spans, "year", F.col("_first"), F.col("_last")).select("genre_name", F.col("year").cast("int"))
     filled = years.join(trend, ["genre_name", "year"], "left").select(
         "genre_name", "year", F.coalesce(F.col("albums"), F.lit(0)).cast("long").alias("albums")
     )
@@ -389,8 +390,8 @@ def track_title_word_counts(track_rows: DataFrame) -> DataFrame:
     """Word frequencies in distinct track titles, with the albums using each."""
     titles = distinct_tracks(track_rows).where(F.col("track_name").isNotNull())
     words = titles.select(
-        "source_album_id", F.explode(F.regexp_extract_all(F.lower("track_name"), F.lit(_WORD), 0)).alias("word")
-    )
+        "source_album_id", F.explode(F.regexp_extract_all("track_name", F.lit(_WORD), 0)).alias("word")
+    ).withColumn("word", F.lower("word"))  # lower case can turn a letter into two characters
     return words.groupBy("word").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("source_album_id").alias("albums")
     )
@@ -411,14 +412,13 @@ def band_renames(stg_bands: DataFrame, wh_bands: DataFrame) -> DataFrame:
     return per_band.where(F.size("names") >= 2)
 
 
-def genre_country_lift(facts: DataFrame, min_bands: int = 5) -> DataFrame:
+def genre_country_lift(facts: DataFrame, min_bands: int = 1) -> DataFrame:
     """How much more often a genre is held by a country's bands than by all
     bands: lift = (bands of the genre in the country / tagged bands of the
     country) / (bands of the genre / all tagged bands).
 
-    A lift well above 1 marks a regional scene. Only (country, genre) cells
-    with at least ``min_bands`` bands are reported, so that tiny cells do not
-    dominate. Bands count once per genre in any phase; countries are those of
+    A lift well above 1 marks a regional scene; cells of few bands vary most,
+    and ``min_bands`` leaves out those below it. Bands count once per genre in any phase; countries are those of
     the staged band rows (NULL countries are left out of the country side but
     count in the overall totals).
     """

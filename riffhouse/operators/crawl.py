@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riffhouse.functions.series import explode_series
 # The letter buckets of the band listing, in the order the site lists them.
 LISTING_BUCKETS = list("ABCDEFGHIJKLMNOPQRSTUVWXYZ") + ["NBR", "~"]
 
@@ -165,12 +166,7 @@ def listing_page_plan(spark, totals: DataFrame, base_url: str) -> DataFrame:
     """One request per 500-row page of every bucket; offset 0 is always planned."""
     with_total = buckets_frame(spark).join(F.broadcast(totals), "letter", "left")
     last = F.greatest(F.coalesce(F.col("total"), F.lit(0)) - 1, F.lit(0))
-    offsets = with_total.select(
-        "letter",
-        F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"), F.lit(LISTING_PAGE_SIZE).cast("long"))).alias(
-            "offset"
-        ),
-    )
+    offsets = explode_series(with_total, "offset", F.lit(0), last, LISTING_PAGE_SIZE)
     return offsets.select("letter", "offset", listing_url(base_url, F.col("letter"), F.col("offset")).alias("url"))
 
 

@@ -29,7 +29,6 @@ LISTING_BODY = T.StructType(
     [
         T.StructField("iTotalRecords", T.StringType()),
         T.StructField("aaData", T.ArrayType(T.ArrayType(T.StringType()))),
-        T.StructField("_corrupt_record", T.StringType()),
     ]
 )
 
@@ -81,18 +80,17 @@ def latest_pages(parsed: DataFrame, payload: list[str]) -> DataFrame:
 def parse_listing_records(listing: DataFrame) -> DataFrame:
     """One parsed row per listing record: kind, url, attempt, status and,
     for status 200, whether the body is JSON, its total and its items."""
-    body = F.when(
-        (F.col("status") == 200) & F.col("body").isNotNull(),
-        F.from_json(
-            "body", LISTING_BODY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
-        ),
-    )
-    return listing.select("kind", "url", "attempt", "status", body.alias("_j")).select(
+    # Read alone, a body may have other text behind its first object. As the only
+    # element of an array it has to be one whole JSON value.
+    bodies = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(LISTING_BODY), {"allowSingleQuotes": "false"})
+    one = F.when(F.size("_a") == 1, F.get(F.col("_a"), F.lit(0)))
+    read = listing.select("kind", "url", "attempt", "status", F.when(F.col("status") == 200, bodies).alias("_a"))
+    return read.select("kind", "url", "attempt", "status", one.alias("_j")).select(
         "kind",
         "url",
         "attempt",
         "status",
-        (F.col("_j").isNotNull() & F.col("_j._corrupt_record").isNull()).alias("valid"),
+        F.col("_j").isNotNull().alias("valid"),
         parse_int64(F.trim(F.col("_j.iTotalRecords"))).alias("total"),
         F.col("_j.aaData").alias("items"),
     )

@@ -20,15 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SALT_BUCKETS = 64
-# At most this many keys are salted (the heaviest); the broadcast list never
-# grows beyond it. Lighter keys join exactly through the ordinary path.
-MAX_HEAVY_KEYS = 10_000
 
 
-def heavy_keys(df: DataFrame, keys: Sequence[str], min_rows: int, max_keys: int = MAX_HEAVY_KEYS) -> DataFrame:
-    """The heaviest keys holding at least ``min_rows`` rows, at most ``max_keys``."""
+def heavy_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
+    """Every key holding at least ``min_rows`` rows."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= min_rows)
-    return counts.orderBy(F.desc("_rows")).limit(max_keys).select(*keys)
+    return counts.select(*keys)
 
 
 def skewed_join(
@@ -43,8 +40,8 @@ def skewed_join(
     """``large.join(small, keys, how)`` with heavy keys of ``large`` salted.
 
     A key is heavy when it holds at least ``min_rows`` rows of ``large``. The
-    heavy-key list is part of the plan (no separate action) and holds at most
-    ``MAX_HEAVY_KEYS`` keys, so broadcasting it is bounded. ``how`` is
+    heavy-key list is part of the plan (no separate action); Spark broadcasts it
+    where its measured size allows. ``how`` is
     ``inner``, ``left``, ``left_semi`` or ``left_anti`` (every join that
     keeps each row of ``large`` at most once per matching row of ``small``
     and needs no unmatched rows of ``small``). The result has the columns of
@@ -54,7 +51,7 @@ def skewed_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     heavy = hot_keys if hot_keys is not None else heavy_keys(large, keys, min_rows)
-    hot = F.broadcast(heavy.select(*keys).withColumn("_hot", F.lit(True)))
+    hot = heavy.select(*keys).withColumn("_hot", F.lit(True))
     salted_large = large.join(hot, list(keys), "left").select(
         *large.columns,
         F.when(F.col("_hot"), F.pmod(F.xxhash64(*large.columns), F.lit(salt_buckets))).otherwise(F.lit(0)).alias("_salt"),

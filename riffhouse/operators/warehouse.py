@@ -81,9 +81,11 @@ def update_bands(bands: DataFrame, stg_bands: DataFrame, countries: DataFrame) -
     """Overwrite genre, country, status and URL of matched bands, but only
     where the staged country resolves to a known country.
 
-    When several staged rows qualify for one band, the smallest staged row
-    (by its column values) is taken, so the result is repeatable.
+    When several staged rows qualify for one band, a band that already has the
+    values of one of them keeps those, else the smallest row (by its column
+    values) is taken. Loading the same staging again therefore changes nothing.
     """
+    values = {"genre": "genre", "country_id": "_new_country_id", "band_status": "band_status", "band_url": "band_url"}
     resolved = stg_bands.join(
         countries.select(F.col("country_name").alias("country"), F.col("country_id").alias("_new_country_id")),
         "country",
@@ -91,8 +93,14 @@ def update_bands(bands: DataFrame, stg_bands: DataFrame, countries: DataFrame) -
     staged = resolved.groupBy("source_band_id", "band_name").agg(
         F.min(F.struct("genre", "_new_country_id", "band_status", "band_url")).alias("_s")
     )
-    joined = bands.join(staged, ["source_band_id", "band_name"], "left")
-    matched = F.col("_s").isNotNull()
+    same = resolved.select(
+        F.col("source_band_id").alias("_id"), F.col("band_name").alias("_name"), *(F.col(new).alias(f"_{old}") for old, new in values.items())
+    ).distinct().withColumn("_same", F.lit(True))
+    unchanged = (F.col("source_band_id") == F.col("_id")) & (F.col("band_name") == F.col("_name"))
+    for old in values:
+        unchanged &= F.col(old).eqNullSafe(F.col(f"_{old}"))
+    joined = bands.join(same, unchanged, "left").select(*bands.columns, "_same").join(staged, ["source_band_id", "band_name"], "left")
+    matched = F.col("_s").isNotNull() & F.col("_same").isNull()
     return joined.select(
         "band_id",
         "source_band_id",

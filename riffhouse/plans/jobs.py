@@ -134,7 +134,7 @@ def band_countries_view(spark: SparkSession, base_dir: str) -> DataFrame:
 # reports
 def bands_per_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     """Warehouse bands per raw genre text, largest first."""
-    return reports.bands_per_genre(Catalogue(spark, base_dir).bands)
+    return reports.bands_per_genre(Catalogue(spark, base_dir).bands_typed)
 
 
 def first_albums(spark: SparkSession, base_dir: str, n: int = 1000) -> DataFrame:
@@ -527,7 +527,7 @@ def similar_bands_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.similar_bands_by_genre(cat.genre_facts)
 
 
-def genre_country_lift(spark: SparkSession, base_dir: str, min_bands: int = 5) -> DataFrame:
+def genre_country_lift(spark: SparkSession, base_dir: str, min_bands: int = 1) -> DataFrame:
     """How much more often a genre occurs among a country's bands than overall."""
     return analytics.genre_country_lift(Catalogue(spark, base_dir).genre_facts, min_bands)
 

@@ -134,15 +134,22 @@ def full_refresh(spark: SparkSession, base_dir: str, out_root: str | None = None
 
 
 def incremental_load(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
-    """Load staging into the previous snapshot (``wh_countries``,
-    ``wh_bands``) as a new snapshot, never in place. Countries are written
-    first and the bands are computed from the written countries; the band
-    genres from the written bands. Returns the new bands."""
+    """Load staging into the previous snapshot as a new snapshot, never in
+    place. Returns the new bands.
+
+    The previous snapshot is the newest one under ``out_root``; the first load
+    starts from the tables ``wh_countries`` and ``wh_bands``. Countries are
+    written first and the bands are computed from the written countries; the
+    band genres from the written bands.
+    """
     cat = Catalogue(spark, base_dir)
-    folder = new_snapshot_folder(out_root or scratch_path(spark, "warehouse"))
-    table_sink(cat.incremental_countries, f"{folder}/countries")
+    root = out_root or scratch_path(spark, "warehouse")
+    previous = latest_snapshot(spark, root)
+    old = read_snapshot(spark, previous) if previous else {n: cat.table(f"wh_{n}") for n in ("countries", "bands")}
+    folder = new_snapshot_folder(root)
+    table_sink(wh.incremental_countries(old["countries"], cat.country_names), f"{folder}/countries")
     countries = spark.read.schema(WH_COUNTRIES).parquet(f"{folder}/countries")
-    table_sink(wh.incremental_bands(cat.table("wh_bands"), cat.bands_typed, countries), f"{folder}/bands")
+    table_sink(wh.incremental_bands(old["bands"], cat.bands_typed, countries), f"{folder}/bands")
     bands = spark.read.schema(WH_BANDS).parquet(f"{folder}/bands")
     table_sink(wh.load_band_genres(cat.genre_facts, bands), f"{folder}/band_genres")
     commit_snapshot(spark, folder)

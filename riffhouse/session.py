@@ -7,7 +7,6 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from types import ModuleType
 
@@ -20,10 +19,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 
     Reads ``spark.checkpoint.dir`` from the session configuration, falling back
-    to the folder already set on the SparkContext. In local mode, where every
-    task runs in this one machine, an unset folder is replaced by a fresh
-    folder of this machine; on a cluster an unset folder is an error, because
-    a machine-local folder would lose checkpoints with their executor.
+    to the folder already set on the SparkContext, then to a folder in the
+    warehouse (``spark.sql.warehouse.dir``), which all machines share.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -34,14 +31,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="riffhouse-checkpoints-")
-        spark.sparkContext.setCheckpointDir(folder)
-        return folder
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a shared folder "
-        "(for example an HDFS or object-store path) before running this job"
-    )
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -28,8 +28,9 @@ from riffhouse.operators import crawl, extract
 from riffhouse.session import scratch_path, ship_by_value
 from riffhouse.sources.tables import RESPONSES
 
-# Rows are still applied when they land up to this long after later fetches.
-LATE_ROWS_DELAY = "48 hours"
+# Rows are still applied when they land up to this long after later fetches: the
+# four weeks that a whole crawl takes, and two days.
+LATE_ROWS_DELAY = "30 days"
 
 
 def response_stream(

@@ -61,12 +61,11 @@ def test_stream_equals_batch(spark, tmp_path, stream_name, batch_name, folder, r
     assert ok, detail
 
 
-@pytest.mark.parametrize("folder,restart", [("odd", False), ("sf0.001", True)])
-def test_fetch_rate_equals_sql(spark, tmp_path, folder, restart):
-    # The odd tables land rows weeks out of order, beyond the 48-hour
-    # lateness the job promises to absorb, so they are consumed in one run.
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_fetch_rate_equals_sql(spark, tmp_path, folder):
+    # The odd tables land rows weeks out of order.
     got = run_in_two_phases(
-        spark, landing.stream_fetch_rate, data_dir(folder), str(tmp_path), reverse=False, restart=restart
+        spark, landing.stream_fetch_rate, data_dir(folder), str(tmp_path), reverse=False
     )
     _, expected = duckdb_rows(data_dir(folder), reference_sql()["stream_fetch_rate"])
     ok, detail = same_rows(spark_rows(got)[1], expected)
