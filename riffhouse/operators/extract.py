@@ -7,8 +7,9 @@ and album pages are HTML, which Spark cannot parse, so each page is parsed in a
 Plan shape, the same for all three kinds: the page is parsed in the task that
 read it, into a small struct; then one ``groupBy(kind, url)`` keeps the latest
 attempt's status and parsed struct (``max_by`` on the attempt number). Page
-bodies therefore never cross a shuffle, copies landed twice collapse in the
-same aggregation, and triage and extraction share one exchange.
+bodies therefore do not cross a shuffle, copies landed twice collapse in the
+same aggregation, and triage and extraction share one exchange. The one
+exception is a small landing in very few files (``spread_for_parsing``).
 """
 
 from __future__ import annotations
@@ -48,18 +49,19 @@ def _none_if_empty(c: Column) -> Column:
 
 
 def spread_for_parsing(records: DataFrame) -> DataFrame:
-    """Spread records over at least as many tasks as the cluster has cores
-    before per-record Python parsing.
+    """Spread records that arrive in very few partitions before per-record
+    Python parsing.
 
     Landed data normally arrives in many files, which already gives enough
-    tasks, and then nothing is moved. Only a batch read with fewer
-    partitions than cores (a small landing, or one large unsplittable row
-    group) is redistributed, so that parsing is not left to a single task.
+    tasks, and then nothing is moved: sending page bodies over the network
+    costs more than some idle cores. Only where most of the cluster would be
+    idle (a small landing, or one large unsplittable row group, read by fewer
+    than a quarter of the cores) are records redistributed.
     """
     if records.isStreaming:
         return records
     cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= cores:
+    if 4 * records.rdd.getNumPartitions() >= cores:
         return records
     return records.repartition(cores)
 

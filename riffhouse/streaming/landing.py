@@ -6,10 +6,11 @@ checkpoint folder, so it can stop and restart at any point.
 
 Two kinds of output:
 
-* **Upsert logs** (triage, hourly fetch rates): a stateful aggregation in
-  update mode; each micro-batch's changed rows are written to
-  ``{out}/log/batch_id=N``. A replayed batch overwrites the same folder, so
-  replays are idempotent; the current table is the newest row per key.
+* **Keyed tables** (triage, hourly fetch rates): a stateful aggregation keeps
+  one row per key, and every micro-batch writes the whole table in turn to
+  ``{out}/even`` or ``{out}/odd``. The other folder still holds the version
+  before, so readers are not disturbed, storage does not grow with the number
+  of batches, and a replayed batch rewrites its own version.
 * **Page logs** (band listings, album tracks): every landed record is parsed
   in the stream (JSON natively, HTML in ``mapInPandas``) and appended with
   its URL and attempt number. The current table takes, per URL, the highest
@@ -20,7 +21,7 @@ Two kinds of output:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffhouse.functions import pages
@@ -28,10 +29,6 @@ from riffhouse.operators import crawl, extract
 from riffhouse.session import scratch_path, ship_by_value
 from riffhouse.sources.tables import RESPONSES
 
-# Rows are still applied when they land up to this long after later fetches: the
-# four weeks that a whole crawl takes, and two days.
-LATE_ROWS_DELAY = "30 days"
-
 
 def response_stream(
     spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
@@ -43,13 +40,23 @@ def response_stream(
     return reader.parquet(landing_dir)
 
 
-def _batch_writer(out_dir: str, table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/{table}/batch_id={batch_id}")
+def _version_writer(out_dir: str):
+    def write(table: DataFrame, batch_id: int) -> None:
+        version = table.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        version.write.mode("overwrite").parquet(f"{out_dir}/{'odd' if batch_id % 2 else 'even'}")
 
     return write
 
 
+def _current_version(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table as the last finished batch wrote it."""
+    written = spark.read.parquet(f"{out_dir}/{{even,odd}}")
+    newest = written.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return written.drop("batch_id")
+    return spark.read.parquet(f"{out_dir}/{'odd' if newest % 2 else 'even'}").drop("batch_id")
+
+
 def _run(stream_writer, checkpoint: str) -> None:
     """Process everything landed so far, then stop (restartable)."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -60,12 +67,6 @@ def _read_log(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     return spark.read.option("basePath", f"{out_dir}/{table}").parquet(f"{out_dir}/{table}/batch_id=*")
 
 
-def _newest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the newest batch per key (one row per key and batch)."""
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "batch_id")
-
-
 # ---------------------------------------------------------------- triage
 
 
@@ -81,13 +82,12 @@ def run_response_triage(stream: DataFrame, out_dir: str, checkpoint: str) -> Non
         .groupBy("kind", "url")
         .agg(F.max("attempt").alias("attempts"), F.max_by(F.col("status"), F.col("attempt")).alias("status"))
     )
-    _run(latest.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir, "log")), checkpoint)
+    _run(latest.writeStream.outputMode("complete").foreachBatch(_version_writer(out_dir)), checkpoint)
 
 
 def triage_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current triage state: one row per URL."""
-    current = _newest_per_key(_read_log(spark, out_dir, "log"), ["kind", "url"])
-    return crawl.with_outcome(current)
+    return crawl.with_outcome(_current_version(spark, out_dir))
 
 
 # ---------------------------------------------------------------- fetch rate
@@ -96,20 +96,22 @@ def triage_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_fetch_rate(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Hourly fetches and errors per response kind, by fetch time.
 
-    Copies landed twice are dropped by (url, attempt) within the watermark;
-    window state is kept until the watermark passes the window's end.
+    Copies landed twice count once. Every fetch counts, however late it lands,
+    so there is no watermark: the state keeps the key of each fetch of the
+    crawl, and ends with the crawl's checkpoint folder.
     """
-    deduped = stream.withWatermark("fetched_at", LATE_ROWS_DELAY).dropDuplicates(["kind", "url", "attempt", "fetched_at"])
+    deduped = stream.dropDuplicates(["kind", "url", "attempt", "fetched_at"])
     hourly = deduped.groupBy(F.window("fetched_at", "1 hour").alias("w"), "kind").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count(F.when(F.col("status").isNull() | (F.col("status") >= 400), F.lit(1))).alias("errors"),
     )
     rows = hourly.select(F.col("w.start").alias("window_start"), "kind", "fetches", "errors")
-    _run(rows.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir, "log")), checkpoint)
+    _run(rows.writeStream.outputMode("complete").foreachBatch(_version_writer(out_dir)), checkpoint)
 
 
 def fetch_rate_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _newest_per_key(_read_log(spark, out_dir, "log"), ["window_start", "kind"])
+    """Current counts: one row per hour and kind."""
+    return _current_version(spark, out_dir)
 
 
 # ---------------------------------------------------------------- band listing
@@ -136,8 +138,8 @@ def _write_album_batch(out_dir: str):
         # spread over the cores when the batch came from few files.
         parsed = extract.parse_album_records(batch).persist()
         parsed.write.mode("overwrite").parquet(f"{out_dir}/pages/batch_id={batch_id}")
-        failures = parsed.where(F.col("status").isNotNull() & F.col("error").isNotNull()).select(
-            "url", "attempt", "status", "error"
+        failures = parsed.where(~F.coalesce("found", F.lit(False))).select(
+            "url", "attempt", "status", F.coalesce("error", F.lit("fetch failed")).alias("error")
         )
         failures.write.mode("overwrite").parquet(f"{out_dir}/failed_pages/batch_id={batch_id}")
         parsed.unpersist()
@@ -147,8 +149,8 @@ def _write_album_batch(out_dir: str):
 
 def run_response_ingest(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Parse every landed album page (tracks or the lack of a track table)
-    and append it to the page log; pages without a track table also go to
-    the failure table. A replayed micro-batch rewrites its own folders."""
+    and append it to the page log; failed fetches and pages without a track
+    table also go to the failure table. A replayed micro-batch rewrites its own folders."""
     ship_by_value(pages)
     album = stream.where(F.col("kind") == "album")
     _run(album.writeStream.foreachBatch(_write_album_batch(out_dir)), checkpoint)
@@ -163,29 +165,32 @@ def ingested_album_pages(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_response_triage(spark: SparkSession, landing_dir: str, out_dir: str | None = None,
-                           checkpoint: str | None = None, file_glob: str = "responses*.parquet") -> DataFrame:
+                           checkpoint: str | None = None, file_glob: str = "responses*.parquet",
+                           max_files: int | None = None) -> DataFrame:
     """Run the triage stream over everything landed so far; returns the state table."""
     out = out_dir or scratch_path(spark, "stream-triage")
-    run_response_triage(response_stream(spark, landing_dir, file_glob), out, checkpoint or f"{out}/_checkpoint")
+    run_response_triage(response_stream(spark, landing_dir, file_glob, max_files), out, checkpoint or f"{out}/_checkpoint")
     return triage_table(spark, out)
 
 
 def stream_fetch_rate(spark: SparkSession, landing_dir: str, out_dir: str | None = None,
-                      checkpoint: str | None = None, file_glob: str = "responses*.parquet") -> DataFrame:
+                      checkpoint: str | None = None, file_glob: str = "responses*.parquet",
+                      max_files: int | None = None) -> DataFrame:
     """Run the hourly fetch-rate stream over everything landed so far; returns
     fetches and errors per UTC hour and response kind."""
     out = out_dir or scratch_path(spark, "stream-rate")
-    run_fetch_rate(response_stream(spark, landing_dir, file_glob), out, checkpoint or f"{out}/_checkpoint")
+    run_fetch_rate(response_stream(spark, landing_dir, file_glob, max_files), out, checkpoint or f"{out}/_checkpoint")
     return fetch_rate_table(spark, out)
 
 
 def stream_band_listing(spark: SparkSession, landing_dir: str, out_dir: str | None = None,
-                        checkpoint: str | None = None, file_glob: str = "responses*.parquet") -> DataFrame:
+                        checkpoint: str | None = None, file_glob: str = "responses*.parquet",
+                        max_files: int | None = None) -> DataFrame:
     """Run the band-listing stream over everything landed so far; returns the
     cleaned band rows of each listing URL's highest attempt (rejects are
     written beside them)."""
     out = out_dir or scratch_path(spark, "stream-bands")
-    run_band_listing(response_stream(spark, landing_dir, file_glob), out, checkpoint or f"{out}/_checkpoint")
+    run_band_listing(response_stream(spark, landing_dir, file_glob, max_files), out, checkpoint or f"{out}/_checkpoint")
     latest = band_listing_pages(spark, out)
     extract.band_listing_rejects(latest).write.mode("overwrite").parquet(f"{out}/rejects")
     return extract.crawl_band_listing(latest)
@@ -193,13 +198,13 @@ def stream_band_listing(spark: SparkSession, landing_dir: str, out_dir: str | No
 
 def stream_response_ingest(spark: SparkSession, landing_dir: str, out_dir: str | None = None,
                            checkpoint: str | None = None, file_glob: str = "responses*.parquet",
-                           album_rows: DataFrame | None = None) -> DataFrame:
+                           album_rows: DataFrame | None = None, max_files: int | None = None) -> DataFrame:
     """Ingest landed album pages continuously; returns the track table over
     everything landed so far (tracks of each album URL's highest attempt,
     once per album row listing it)."""
     from riffhouse.sources.tables import read_table
 
     out = out_dir or scratch_path(spark, "stream-tracks")
-    run_response_ingest(response_stream(spark, landing_dir, file_glob), out, checkpoint or f"{out}/_checkpoint")
+    run_response_ingest(response_stream(spark, landing_dir, file_glob, max_files), out, checkpoint or f"{out}/_checkpoint")
     albums = album_rows if album_rows is not None else read_table(spark, landing_dir, "album_rows")
     return extract.extract_tracks(ingested_album_pages(spark, out), albums)

@@ -8,6 +8,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from riffhouse.plans import jobs
 from riffhouse.plans.reference_sql import reference_sql
@@ -34,7 +35,7 @@ def land_in_parts(folder: str, target: str, parts: int, reverse: bool) -> list[s
     return paths
 
 
-def run_in_two_phases(spark, job, folder, scratch, reverse, restart=True):
+def run_in_two_phases(spark, job, folder, scratch, reverse):
     landing_dir = os.path.join(scratch, "landing")
     staged = os.path.join(scratch, "staged")
     os.makedirs(landing_dir)
@@ -43,9 +44,9 @@ def run_in_two_phases(spark, job, folder, scratch, reverse, restart=True):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     for i, (path, chunk) in enumerate(parts):
         pq.write_table(chunk, os.path.join(landing_dir, os.path.basename(path)))
-        if restart and i == 1:  # stop after the first half, then restart from the checkpoint
+        if i == 1:  # stop after the first half, then restart from the checkpoint
             job(spark, landing_dir, out_dir=out, checkpoint=ckpt, file_glob="part-*.parquet")
-    return job(spark, landing_dir, out_dir=out, checkpoint=ckpt, file_glob="part-*.parquet")
+    return job(spark, landing_dir, out_dir=out, checkpoint=ckpt, file_glob="part-*.parquet", max_files=1)
 
 
 @pytest.mark.parametrize("reverse", [False, True])
@@ -84,3 +85,39 @@ def test_ingest_equals_batch_extraction(spark, tmp_path, reverse):
     expected = jobs.extract_tracks(spark, folder)
     ok, detail = same_rows(spark_rows(got)[1], spark_rows(expected)[1])
     assert ok, detail
+
+
+def test_stored_triage_has_one_row_per_url(spark, tmp_path):
+    run_in_two_phases(spark, landing.stream_response_triage, data_dir("odd"), str(tmp_path), reverse=False)
+    for version in ("even", "odd"):
+        stored = spark.read.parquet(str(tmp_path / "out" / version))
+        assert stored.count() == stored.select("kind", "url").distinct().count() > 0
+
+
+def test_fetches_count_however_late(spark, tmp_path):
+    # Made-up fetches; the second file lands one that is a year old.
+    landing_dir = str(tmp_path / "landing")
+    columns = "kind string, url string, attempt int, status int, body string, fetched_at timestamp"
+
+    def land(*rows):
+        typed = spark.createDataFrame(rows, columns.replace("timestamp", "string"))
+        typed.withColumn("fetched_at", F.to_timestamp("fetched_at")).coalesce(1).write.mode("append").parquet(landing_dir)
+        return landing.stream_fetch_rate(
+            spark, landing_dir, out_dir=str(tmp_path / "out"), checkpoint=str(tmp_path / "ckpt"), file_glob="*.parquet"
+        )
+
+    land(("album", "u1", 1, 200, None, "2024-05-01 10:00:00"))
+    rate = land(("album", "u2", 1, 520, None, "2023-05-01 10:59:59"), ("album", "u1", 1, 200, None, "2024-05-01 10:00:00"))
+    assert sorted((r.window_start.year, r.fetches, r.errors) for r in rate.collect()) == [(2023, 1, 1), (2024, 1, 0)]
+
+
+def test_every_failed_album_page_is_kept(spark, tmp_path):
+    folder = data_dir("odd")
+    albums = spark.read.parquet(f"{folder}/album_rows.parquet")
+    landing.stream_response_ingest(spark, folder, out_dir=str(tmp_path), album_rows=albums)
+    failures = spark.read.parquet(str(tmp_path / "failed_pages"))
+    pages = spark.read.parquet(f"{folder}/responses.parquet").where("kind = 'album'")
+    broken = pages.where("status IS NULL OR status = 520")
+    assert broken.count() > 0
+    assert failures.where("error = 'fetch failed'").count() >= broken.count()
+    assert failures.where("error = 'no track table'").count() > 0
