@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,11 @@ from riffhouse.operators import warehouse as wh
 from riffhouse.plans.catalogue import Catalogue
 from riffhouse.plans.jobs import Crawl
 from riffhouse.session import scratch_path
+from riffhouse.sources.csv import csv_scan_checked
 from riffhouse.sources.tables import (
     BAND_ROWS,
     FAILED_ALBUM_ROWS,
+    SCHEMAS,
     TRACK_ROWS,
     WH_BANDS,
     WH_COUNTRIES,
@@ -54,6 +58,22 @@ def _row_counts(spark: SparkSession, folder: str, names: list[str]) -> DataFrame
     return out
 
 
+def import_csv_files(spark: SparkSession, csv_dir: str, out_dir: str, tables: Iterable[str] = tuple(SCHEMAS)) -> DataFrame:
+    """Convert the crawl's CSV files (``{csv_dir}/{table}.csv``) to the Parquet
+    tables that every job reads from ``out_dir``.
+
+    Returns what did not fit the declared columns (table_name, field, value),
+    which is also written to ``{out_dir}/csv_rejects``.
+    """
+    rejects = []
+    for name in tables:
+        rows, unfit = csv_scan_checked(spark, f"{csv_dir.rstrip('/')}/{name}.csv", SCHEMAS[name])
+        table_sink(rows, f"{out_dir}/{name}.parquet")
+        rejects.append(unfit.select(F.lit(name).alias("table_name"), "field", "value"))
+    table_sink(reduce(DataFrame.unionByName, rejects), f"{out_dir}/csv_rejects")
+    return spark.read.parquet(f"{out_dir}/csv_rejects")
+
+
 def write_staging(cat: Catalogue, folder: str) -> None:
     """Write the eight staging tables, the key-violation report and the
     rejects, replacing earlier ones."""

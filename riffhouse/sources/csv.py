@@ -10,6 +10,7 @@ Parquet once and works on that.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _READ_OPTIONS = {
@@ -41,6 +42,26 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
 
 
+def csv_scan_checked(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Rows of a headed CSV file, and what does not fit ``schema``.
+
+    The rows are those of ``csv_scan``. A field that does not fit its type is
+    NULL there and listed in the second table (field, value). So is a line with
+    too few or too many fields, as a whole and with a NULL field name.
+    """
+    whole = "_whole_line"
+    texts = T.StructType([T.StructField(c, T.StringType()) for c in [*schema.names, whole]])
+    raw = spark.read.schema(texts).options(**_READ_OPTIONS, columnNameOfCorruptRecord=whole).csv(path)
+    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in schema.fields}
+    problems = [F.when(F.col(whole).isNotNull(), F.struct(F.lit(None).cast("string").alias("field"), F.col(whole).alias("value")))]
+    problems += [
+        F.when(F.col(name).isNotNull() & value.isNull(), F.struct(F.lit(name).alias("field"), F.col(name).alias("value")))
+        for name, value in typed.items()
+    ]
+    rejects = raw.select(F.explode(F.array_compact(F.array(*problems))).alias("p")).select("p.*")
+    return raw.select(*(value.alias(name) for name, value in typed.items())), rejects
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
     """Overwrite a headed CSV file (a folder of part files) with ``df``."""
     df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
