@@ -332,23 +332,24 @@ def orphan_rows_report(
     album_urls = album_rows.select("album_url").distinct()
     album_pairs = album_rows.select("source_band_id", "source_album_id").distinct()
 
-    def missing(name: str, rows: DataFrame, known: DataFrame, keys: list[str], salted: bool = False) -> DataFrame:
-        # Keyed by band id alone, one band may hold a large share of the rows.
-        unmatched = skewed_join(rows, known, keys, "left_anti") if salted else rows.join(known, keys, "left_anti")
-        return unmatched.agg(F.count(F.lit(1)).alias("rows")).select(
+    def missing(name: str, rows: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+        # Counted by key before the join, so a band with a large share of the
+        # rows is one row there, and only the keys are read.
+        counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        return counted.join(known, keys, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows")).select(
             F.lit(name).alias("check_name"), "rows"
         )
 
     return (
-        missing("album_band_missing", album_rows, band_ids, ["source_band_id"], salted=True)
+        missing("album_band_missing", album_rows, band_ids, ["source_band_id"])
         .unionByName(missing("track_album_missing", track_rows, album_urls, ["album_url"]))
         .unionByName(missing("track_band_mismatch", track_rows, album_pairs, ["source_band_id", "source_album_id"]))
         .unionByName(missing("failure_album_missing", failed_album_rows, album_urls, ["album_url"]))
     )
 
 
-def track_number_anomalies(track_rows: DataFrame) -> DataFrame:
-    """Albums whose saved track numbers are not exactly 1 to n."""
+def _track_number_figures(track_rows: DataFrame) -> DataFrame:
+    """Figures on the saved track numbers of every album."""
     tracks = distinct_tracks(track_rows).select("source_band_id", "source_album_id", parse_int32_col("track_number").alias("n"))
     per_album = tracks.groupBy("source_band_id", "source_album_id").agg(
         F.count(F.lit(1)).alias("tracks"),
@@ -357,7 +358,7 @@ def track_number_anomalies(track_rows: DataFrame) -> DataFrame:
         F.count_distinct("n").alias("_distinct"),
         F.count_distinct(F.when(F.col("n") >= 1, F.col("n"))).alias("_positive"),
     )
-    out = per_album.select(
+    return per_album.select(
         "source_band_id",
         "source_album_id",
         "tracks",
@@ -368,7 +369,10 @@ def track_number_anomalies(track_rows: DataFrame) -> DataFrame:
             "missing_numbers"
         ),
     )
-    return out.where(
+
+
+def _has_gaps() -> Column:
+    return (
         (F.col("null_numbers") > 0)
         | (F.col("repeated_numbers") > 0)
         | (F.col("missing_numbers") > 0)
@@ -376,6 +380,11 @@ def track_number_anomalies(track_rows: DataFrame) -> DataFrame:
     )
 
 
+def track_number_anomalies(track_rows: DataFrame) -> DataFrame:
+    """Albums whose saved track numbers are not exactly 1 to n."""
+    return _track_number_figures(track_rows).where(_has_gaps())
+
+
 def duplicate_band_names(stg_bands: DataFrame) -> DataFrame:
     """Case-folded, trimmed band names shared by several band ids."""
     keyed = stg_bands.select(F.lower(strip_ws(F.col("band_name"))).alias("name_key"), "source_band_id", "country")
@@ -423,7 +432,7 @@ def genre_country_lift(facts: DataFrame, min_bands: int = 1) -> DataFrame:
     count in the overall totals).
     """
     pairs = facts.select("band", "country", "genre_name").distinct()
-    total = pairs.select("band").distinct().agg(F.count(F.lit(1)).alias("_all"))
+    all_bands = pairs.agg(F.count_distinct("band")).scalar()
     per_genre = pairs.select("band", "genre_name").distinct().groupBy("genre_name").agg(
         F.count(F.lit(1)).alias("genre_bands")
     )
@@ -432,9 +441,8 @@ def genre_country_lift(facts: DataFrame, min_bands: int = 1) -> DataFrame:
     per_country = located.select("country", "band").distinct().groupBy("country").agg(
         F.count(F.lit(1)).alias("country_bands")
     )
-    all_bands = total.first()["_all"]
     rows = per_cell.where(F.col("bands") >= min_bands).join(per_country, "country").join(per_genre, "genre_name")
-    lift = (F.col("bands") / F.col("country_bands")) / (F.col("genre_bands") / F.lit(all_bands))
+    lift = (F.col("bands") / F.col("country_bands")) / (F.col("genre_bands") / all_bands)
     return rows.select("country", "genre_name", "bands", "country_bands", "genre_bands", lift.alias("lift"))
 
 
@@ -443,16 +451,11 @@ def album_track_gaps_by_band(track_rows: DataFrame) -> DataFrame:
     are not exactly 1 to n (as ``track_number_anomalies``), and their share,
     to rank the bands whose checkpoints most need a re-crawl.
 
-    Both counts come from per-album rows aggregated per band with map-side
-    combining, so a band with a large share of the tracks costs one row per
-    task.
+    Both counts come from one set of per-album figures, aggregated per band with
+    map-side combining, so a band with a large share of the tracks costs one row
+    per task.
     """
-    albums = distinct_tracks(track_rows).select("source_band_id", "source_album_id").distinct()
-    saved = albums.groupBy("source_band_id").agg(F.count(F.lit(1)).alias("albums"))
-    gaps = track_number_anomalies(track_rows).groupBy("source_band_id").agg(
-        F.count(F.lit(1)).alias("albums_with_gaps")
-    )
-    rows = saved.join(gaps, "source_band_id", "left").select(
-        "source_band_id", "albums", F.coalesce(F.col("albums_with_gaps"), F.lit(0)).alias("albums_with_gaps")
+    rows = _track_number_figures(track_rows).groupBy("source_band_id").agg(
+        F.count(F.lit(1)).alias("albums"), F.count_if(F.coalesce(_has_gaps(), F.lit(False))).alias("albums_with_gaps")
     )
     return rows.select("*", (F.col("albums_with_gaps") / F.col("albums")).alias("gap_share"))

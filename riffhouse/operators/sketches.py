@@ -1,11 +1,10 @@
 """Approximate and similarity queries: distinct counts, quantiles, frequent
 genres and bands with nearly the same genre profile.
 
-The sketches are Spark's own aggregate functions (HyperLogLog++ for
-``approx_count_distinct``, Greenwald-Khanna summaries for
-``percentile_approx``); they merge map-side like any other aggregate, so a
-country or release type holding a third of the rows still costs one small
-sketch per task.
+Quantiles use Spark's own sketch (``percentile_approx``), which merges
+map-side like any other aggregate, so a release type holding a third of the
+rows still costs one small sketch per task. Where the exact figure is as cheap
+as a sketch, it is computed exactly.
 """
 
 from __future__ import annotations
@@ -16,20 +15,22 @@ from pyspark.sql import functions as F
 from riffhouse.functions.text import duration_seconds
 from riffhouse.operators.analytics import distinct_tracks
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error at most count / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Most bands of one genre profile that a single task pairs with another block.
+PROFILE_BLOCK = 1000
 # Tolerance for float products such as 0.8 * 15 in the similarity bounds.
 _SLACK = 1e-9
 
 
 def approx_distinct_genres_per_country(facts: DataFrame) -> DataFrame:
-    """Approximate number of distinct genres among each country's bands."""
-    rows = facts.where(F.col("country").isNotNull())
-    return rows.groupBy("country").agg(
-        F.approx_count_distinct("genre_name", DISTINCT_RSD).cast("double").alias("distinct_genres")
-    )
+    """Number of distinct genres among each country's bands.
+
+    There are few distinct (country, genre) pairs and they combine map-side, so
+    counting them is faster than merging a sketch per country, and exact.
+    """
+    pairs = facts.where(F.col("country").isNotNull()).select("country", "genre_name").distinct()
+    return pairs.groupBy("country").agg(F.count("genre_name").cast("double").alias("distinct_genres"))
 
 
 def approx_track_length_quantiles(track_rows: DataFrame, stg_albums: DataFrame) -> DataFrame:
@@ -64,8 +65,8 @@ def approx_genre_heavy_hitters(facts: DataFrame, min_share: float = 0.01) -> Dat
     """
     pairs = facts.select("band", "genre_name").distinct()
     counts = pairs.groupBy("genre_name").agg(F.count(F.lit(1)).alias("_bands"))
-    tagged = facts.agg(F.count_distinct("band").alias("n")).first()["n"]
-    return counts.where(F.col("_bands") >= F.lit(min_share * tagged)).select(
+    tagged = pairs.agg(F.count_distinct("band")).scalar()
+    return counts.where(F.col("_bands") >= F.lit(min_share) * tagged).select(
         "genre_name", F.col("_bands").cast("double").alias("est_bands")
     )
 
@@ -83,7 +84,9 @@ def similar_bands_by_genre(facts: DataFrame, min_jaccard: float = 0.8, min_genre
     Jaccard index is checked, then the profile pairs are expanded to band
     pairs; bands with the same profile pair with each other at index 1. This
     finds every qualifying pair, and the band pairs produced are exactly the
-    output.
+    output. A profile's bands are split into blocks of about ``PROFILE_BLOCK``
+    and paired block by block, so a profile that many bands share is spread
+    over many tasks.
     """
     genres = facts.select("source_band_id", "genre_name").distinct()
     band_sets = genres.groupBy("source_band_id").agg(F.array_sort(F.collect_set("genre_name")).alias("profile"))
@@ -115,11 +118,19 @@ def similar_bands_by_genre(facts: DataFrame, min_jaccard: float = 0.8, min_genre
     ).where(F.col("jaccard") >= F.lit(min_jaccard))
     same = profiles.select(F.col("profile").alias("_pa"), F.col("profile").alias("_pb"), F.lit(1.0).alias("jaccard"))
     profile_pairs = similar.unionByName(same)
-    left = band_sets.select(F.col("source_band_id").alias("_ba"), F.col("profile").alias("_pa"))
-    right = band_sets.select(F.col("source_band_id").alias("_bb"), F.col("profile").alias("_pb"))
+    blocks = band_sets.groupBy("profile").agg(F.ceil(F.count(F.lit(1)) / PROFILE_BLOCK).alias("_blocks"))
+    in_blocks = band_sets.join(blocks, "profile").withColumn("_block", F.pmod(F.xxhash64("source_band_id"), "_blocks"))
+    left = in_blocks.select(F.col("source_band_id").alias("_ba"), F.col("profile").alias("_pa"), F.col("_block").alias("_ka"))
+    right = in_blocks.select(F.col("source_band_id").alias("_bb"), F.col("profile").alias("_pb"), F.col("_block").alias("_kb"))
+
+    def numbered(profile: str, block: str) -> DataFrame:
+        numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))
+        return blocks.select(F.col("profile").alias(profile), numbers.alias(block))
+
+    block_pairs = profile_pairs.join(numbered("_pa", "_ka"), "_pa").join(numbered("_pb", "_kb"), "_pb")
     # A band has one profile, so each band pair comes from one profile pair;
     # within one profile only the ordered half is kept.
-    pairs = profile_pairs.join(left, "_pa").join(right, "_pb").where(
+    pairs = block_pairs.join(left, ["_pa", "_ka"]).join(right, ["_pb", "_kb"]).where(
         (F.col("_pa") != F.col("_pb")) | (F.col("_ba") < F.col("_bb"))
     )
     return pairs.select(F.least("_ba", "_bb").alias("band_a"), F.greatest("_ba", "_bb").alias("band_b"), "jaccard")

@@ -245,7 +245,9 @@ def test_sketches(world, spark):
             assert g not in hh
 
 
-def test_similar_bands_finds_every_pair(world):
+@pytest.mark.parametrize("block", [sketches.PROFILE_BLOCK, 2])
+def test_similar_bands_finds_every_pair(world, monkeypatch, block):
+    monkeypatch.setattr(sketches, "PROFILE_BLOCK", block)
     by_id = {b["stg_band_id"]: b["source_band_id"] for b in world["bands"]}
     profile = defaultdict(set)
     for band, g, _ in world["bridge"]:
