@@ -116,6 +116,12 @@ def response_outcome_summary(triage: DataFrame) -> DataFrame:
     )
 
 
+def crawl_retry_backlog(triage: DataFrame) -> DataFrame:
+    """URLs due for a retry per kind and wait time."""
+    due = triage.where(F.col("outcome") == "retry")
+    return due.groupBy("kind", "wait_s").agg(F.count(F.lit(1)).alias("urls"))
+
+
 def listing_bucket(url: Column) -> Column:
     """The letter bucket named in a listing URL's path, NULL when absent."""
     letter = F.regexp_extract(url, _BUCKET_IN_URL, 1)

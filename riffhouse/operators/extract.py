@@ -275,6 +275,19 @@ def extract_discographies(latest_pages: DataFrame, listed_bands: DataFrame) -> D
     )
 
 
+def update_album_file(album_rows: DataFrame, crawled: DataFrame) -> DataFrame:
+    """The album file with every (band, album) entry that was crawled again
+    replaced by its crawled rows; other entries stay as they are.
+
+    ``crawled`` holds albums from discography pages; those of unlisted bands
+    (no band name) are left out.
+    """
+    new = crawled.where(F.col("band_name").isNotNull()).withColumn("year", F.col("year").cast("string"))
+    pairs = new.select(F.col("source_band_id").alias("_band"), F.col("source_album_id").alias("_album")).distinct()
+    same = F.col("source_band_id").eqNullSafe(F.col("_band")) & F.col("source_album_id").eqNullSafe(F.col("_album"))
+    return album_rows.join(pairs, same, "left_anti").unionByName(new.select(*album_rows.columns))
+
+
 def discography_rejects(latest_pages: DataFrame) -> DataFrame:
     """Ok discography pages rejected whole, with the reason."""
     bad = latest_pages.where((F.col("outcome") == "ok") & F.col("error").isNotNull())

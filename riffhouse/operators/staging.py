@@ -66,17 +66,21 @@ def stage_albums(album_rows: DataFrame) -> DataFrame:
     return numbered.select("stg_album_id", *STG_ALBUM_COLUMNS)
 
 
-def stage_tracks(track_rows: DataFrame) -> DataFrame:
-    """Every track row with an integer track number, repeats kept.
+def typed_tracks(track_rows: DataFrame) -> DataFrame:
+    """Every track row with an integer track number, repeats kept, not numbered.
 
     A row whose number is present but not a 32-bit integer goes to
     ``staging_rejects`` instead.
     """
-    kept = track_rows.where(~is_bad_int32("track_number")).select(
+    return track_rows.where(~is_bad_int32("track_number")).select(
         "source_band_id", "band_name", "source_album_id", "album_name", "album_url",
         "track_name", parse_int32_col("track_number").alias("track_number"), "track_length",
     )
-    numbered = assign_row_ids(kept, STG_TRACK_ORDER, "stg_track_id")
+
+
+def stage_tracks(track_rows: DataFrame) -> DataFrame:
+    """The rows of ``typed_tracks``, numbered."""
+    numbered = assign_row_ids(typed_tracks(track_rows), STG_TRACK_ORDER, "stg_track_id")
     return numbered.select("stg_track_id", *STG_TRACK_COLUMNS)
 
 

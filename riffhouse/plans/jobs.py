@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riffhouse.operators import analytics, crawl, extract, graphs, reports, sketches
+from riffhouse.operators import analytics, crawl, extract, graphs, releases, reports, sketches
 from riffhouse.operators import staging as stg
 from riffhouse.operators import warehouse as wh
 from riffhouse.plans.catalogue import Catalogue
+from riffhouse.session import checkpoint_dir
 from riffhouse.sources.tables import read_table
 
 
@@ -232,6 +233,11 @@ def response_outcome_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return crawl.response_outcome_summary(Crawl(spark, base_dir).triage)
 
 
+def crawl_retry_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """URLs of the running crawl round due for a retry, per kind and wait time."""
+    return crawl.crawl_retry_backlog(crawl.response_triage(read_table(spark, base_dir, "fetch_log")))
+
+
 def listing_page_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """One listing request per 500-row page of each letter bucket."""
     return Crawl(spark, base_dir).page_plan()
@@ -323,6 +329,19 @@ def _memberships(cat: Catalogue) -> DataFrame:
     return analytics.album_genres(cat.albums_typed, cat.genre_facts)
 
 
+def rereleased_songs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Songs that a band released on two or more albums, with first and last year."""
+    cat = Catalogue(spark, base_dir)
+    return releases.rereleased_songs(cat.track_rows, cat.albums_typed)
+
+
+def genre_association_rules(spark: SparkSession, base_dir: str, min_pct: float = 2) -> DataFrame:
+    """Genres that bands tend to hold beside given other genres."""
+    facts = Catalogue(spark, base_dir).genre_facts.select("band", "genre_name").distinct()
+    checkpoint_dir(spark)
+    return releases.genre_association_rules(facts.checkpoint(), min_pct)
+
+
 def albums_per_year_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct albums per release year and type."""
     return analytics.albums_per_year_type(Catalogue(spark, base_dir).albums_typed)

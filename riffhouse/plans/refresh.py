@@ -12,13 +12,12 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riffhouse.operators import crawl, extract, reports
+from riffhouse.operators import crawl, extract, releases, reports, staging
 from riffhouse.operators import warehouse as wh
 from riffhouse.plans.catalogue import Catalogue
 from riffhouse.plans.jobs import Crawl
@@ -58,20 +57,32 @@ def _row_counts(spark: SparkSession, folder: str, names: list[str]) -> DataFrame
     return out
 
 
-def import_csv_files(spark: SparkSession, csv_dir: str, out_dir: str, tables: Iterable[str] = tuple(SCHEMAS)) -> DataFrame:
-    """Convert the crawl's CSV files (``{csv_dir}/{table}.csv``) to the Parquet
-    tables that every job reads from ``out_dir``.
+# The crawler's CSV files and the tables that jobs read.
+CSV_FILES = {"bands": "band_rows", "albums": "album_rows", "tracks": "track_rows", "failed_album_urls": "failed_album_rows"}
 
-    Returns what did not fit the declared columns (table_name, field, value),
-    which is also written to ``{out_dir}/csv_rejects``.
+
+def import_csv_files(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Convert the crawler's CSV files (``{csv_dir}/bands.csv`` and so on) to the
+    Parquet tables that every job reads from ``out_dir``.
+
+    Malformed records (an id that is no 64-bit integer, a wrong number of
+    fields) go to ``{out_dir}/csv_rejects`` instead, with file and reason.
+    Returns the imported records of all files, with a column for the file.
     """
-    rejects = []
-    for name in tables:
-        rows, unfit = csv_scan_checked(spark, f"{csv_dir.rstrip('/')}/{name}.csv", SCHEMAS[name])
-        table_sink(rows, f"{out_dir}/{name}.parquet")
-        rejects.append(unfit.select(F.lit(name).alias("table_name"), "field", "value"))
+    rejects, imported = [], []
+    for file, table in CSV_FILES.items():
+        rows, unfit = csv_scan_checked(spark, f"{csv_dir.rstrip('/')}/{file}.csv", SCHEMAS[table])
+        table_sink(rows, f"{out_dir}/{table}.parquet")
+        rejects.append(unfit.select(F.lit(file).alias("file"), "reason", "record"))
+        written = read_table(spark, out_dir, table).withColumnsRenamed({"album_id": "source_album_id"})
+        if file == "bands":
+            written = written.withColumnsRenamed({"name": "band_name", "status": "band_status", "url": "band_url"})
+        imported.append(written.withColumn("file", F.lit(file)))
     table_sink(reduce(DataFrame.unionByName, rejects), f"{out_dir}/csv_rejects")
-    return spark.read.parquet(f"{out_dir}/csv_rejects")
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), imported).select(
+        "file", "source_band_id", "band_name", "genre", "country", "band_status", "band_url", "source_album_id",
+        "album_name", "album_type", "year", "review", "album_url", "track_name", "track_number", "track_length",
+    )
 
 
 def write_staging(cat: Catalogue, folder: str) -> None:
@@ -153,16 +164,18 @@ def full_refresh(spark: SparkSession, base_dir: str, out_root: str | None = None
     return read_snapshot(spark, folder)["bands"]
 
 
-def incremental_load(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+def incremental_load(
+    spark: SparkSession, base_dir: str, out_root: str | None = None, band_rows: DataFrame | None = None
+) -> DataFrame:
     """Load staging into the previous snapshot as a new snapshot, never in
     place. Returns the new bands.
 
     The previous snapshot is the newest one under ``out_root``; the first load
     starts from the tables ``wh_countries`` and ``wh_bands``. Countries are
     written first and the bands are computed from the written countries; the
-    band genres from the written bands.
+    band genres from the written bands. ``band_rows`` may replace the band file.
     """
-    cat = Catalogue(spark, base_dir)
+    cat = Catalogue(spark, base_dir, **({} if band_rows is None else {"band_rows": band_rows}))
     root = out_root or scratch_path(spark, "warehouse")
     previous = latest_snapshot(spark, root)
     old = read_snapshot(spark, previous) if previous else {n: cat.table(f"wh_{n}") for n in ("countries", "bands")}
@@ -176,6 +189,34 @@ def incremental_load(spark: SparkSession, base_dir: str, out_root: str | None =
     return bands
 
 
+def load_next_crawl(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Load the band file, then the newly crawled band listing on top of the
+    snapshot which that load has left. Returns the bands after both."""
+    root = out_root or scratch_path(spark, "warehouse")
+    incremental_load(spark, base_dir, root)
+    return incremental_load(spark, base_dir, root, band_rows=crawl_band_files(spark, base_dir))
+
+
+def update_album_file(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Bring the album file up to date from newly crawled discographies and
+    write it as a new snapshot; albums that they don't mention stay."""
+    c = Crawl(spark, base_dir)
+    crawled = extract.extract_discographies(c.discography_pages, c.bands)
+    updated = extract.update_album_file(read_table(spark, base_dir, "album_rows"), crawled)
+    folder = write_snapshot(out_root or scratch_path(spark, "album-file"), {"album_rows": updated})
+    return spark.read.schema(SCHEMAS["album_rows"]).parquet(f"{folder}/album_rows")
+
+
+def album_documents(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the catalogue as JSON, one album with its bands, genres and tracks
+    a line, for a search index or a website. Returns the documents."""
+    cat = Catalogue(spark, base_dir)
+    documents = releases.album_documents(cat.albums_typed, staging.typed_tracks(cat.track_rows), cat.genre_facts)
+    folder = out_dir or scratch_path(spark, "album-documents")
+    documents.write.mode("overwrite").option("ignoreNullFields", "false").json(folder)
+    return spark.read.schema(documents.schema).json(folder)
+
+
 def resume_track_extraction(
     spark: SparkSession,
     base_dir: str,

@@ -43,23 +43,23 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def csv_scan_checked(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Rows of a headed CSV file, and what does not fit ``schema``.
-
-    The rows are those of ``csv_scan``. A field that does not fit its type is
-    NULL there and listed in the second table (field, value). So is a line with
-    too few or too many fields, as a whole and with a NULL field name.
-    """
-    whole = "_whole_line"
+    """Records of a headed CSV file that fit ``schema``, and (reason, record)
+    of those that do not: a field that does not fit its type, or too few or too
+    many fields."""
+    whole = "_whole_record"
     texts = T.StructType([T.StructField(c, T.StringType()) for c in [*schema.names, whole]])
     raw = spark.read.schema(texts).options(**_READ_OPTIONS, columnNameOfCorruptRecord=whole).csv(path)
     typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in schema.fields}
-    problems = [F.when(F.col(whole).isNotNull(), F.struct(F.lit(None).cast("string").alias("field"), F.col(whole).alias("value")))]
-    problems += [
-        F.when(F.col(name).isNotNull() & value.isNull(), F.struct(F.lit(name).alias("field"), F.col(name).alias("value")))
-        for name, value in typed.items()
+    unfit = [
+        F.when(F.col(f.name).isNotNull() & typed[f.name].isNull(), F.lit(f"{f.name} is no {f.dataType.simpleString()}"))
+        for f in schema.fields if f.dataType != T.StringType()
     ]
-    rejects = raw.select(F.explode(F.array_compact(F.array(*problems))).alias("p")).select("p.*")
-    return raw.select(*(value.alias(name) for name, value in typed.items())), rejects
+    reason = F.coalesce(F.when(F.col(whole).isNotNull(), F.lit("wrong number of fields")), *unfit)
+    judged = raw.withColumn("_reason", reason)
+    rejects = judged.where(F.col("_reason").isNotNull()).select(
+        F.col("_reason").alias("reason"), F.coalesce(whole, F.to_csv(F.struct(*schema.names), {"escape": '"'})).alias("record")
+    )
+    return judged.where(F.col("_reason").isNull()).select(*(value.alias(name) for name, value in typed.items())), rejects
 
 
 def csv_sink(df: DataFrame, path: str) -> None:

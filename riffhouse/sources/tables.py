@@ -98,6 +98,8 @@ WH_BANDS = T.StructType(
     ]
 )
 
+FETCH_LOG = T.StructType([f for f in RESPONSES.fields if f.name != "body"])
+
 SCHEMAS = {
     "responses": RESPONSES,
     "band_rows": BAND_ROWS,
@@ -106,6 +108,7 @@ SCHEMAS = {
     "failed_album_rows": FAILED_ALBUM_ROWS,
     "wh_countries": WH_COUNTRIES,
     "wh_bands": WH_BANDS,
+    "fetch_log": FETCH_LOG,
 }
 
 

@@ -3,9 +3,12 @@ and a second run on a job's own output adds nothing."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from riffhouse.operators import extract
 from riffhouse.plans import jobs, refresh
 from riffhouse.sources.csv import csv_sink
 from riffhouse.sources.tables import SCHEMAS, read_table
@@ -63,22 +66,49 @@ def test_whole_refresh_writes_every_file(spark, tmp_path):
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_csv_files_give_the_same_result(spark, tmp_path, folder):
-    names = ["band_rows", "album_rows", "track_rows"]
-    for name in names:
-        csv_sink(read_table(spark, data_dir(folder), name), str(tmp_path / "csv" / f"{name}.csv"))
-    rejects = refresh.import_csv_files(spark, str(tmp_path / "csv"), str(tmp_path / "tables"), names)
-    assert rejects.count() == 0
-    for name in names:
-        assert same(read_table(spark, str(tmp_path / "tables"), name), read_table(spark, data_dir(folder), name))
-    for job in (jobs.pending_albums, jobs.crawl_progress, jobs.shared_albums):
+    for file, table in refresh.CSV_FILES.items():
+        csv_sink(read_table(spark, data_dir(folder), table), str(tmp_path / "csv" / f"{file}.csv"))
+    imported = refresh.import_csv_files(spark, str(tmp_path / "csv"), str(tmp_path / "tables"))
+    counts = {r.file: r["count"] for r in imported.groupBy("file").count().collect()}
+    assert spark.read.parquet(str(tmp_path / "tables" / "csv_rejects")).count() == 0
+    for file, table in refresh.CSV_FILES.items():
+        original = read_table(spark, data_dir(folder), table)
+        assert counts[file] == original.count()
+        assert same(read_table(spark, str(tmp_path / "tables"), table), original)
+    for job in (jobs.pending_albums, jobs.crawl_progress):
         assert same(job(spark, str(tmp_path / "tables")), job(spark, data_dir(folder)))
 
 
-def test_unfit_csv_fields_are_reported(spark, tmp_path):
-    # Made-up rows: a band id that is no number, and a line that is too short.
-    header = ",".join(SCHEMAS["band_rows"].names)
-    (tmp_path / "band_rows.csv").write_text(f"{header}\n1,A,Doom,Peru,Active,u1\nx2,B,,Peru,Active,u2\n3,C\n")
-    rejects = refresh.import_csv_files(spark, str(tmp_path), str(tmp_path / "tables"), ["band_rows"])
-    assert {tuple(r) for r in rejects.collect()} == {("band_rows", "source_band_id", "x2"), ("band_rows", None, "3,C")}
-    rows = read_table(spark, str(tmp_path / "tables"), "band_rows").orderBy("name").collect()
-    assert [(r.source_band_id, r.name, r.genre) for r in rows] == [(1, "A", "Doom"), (None, "B", None), (3, "C", None)]
+def test_malformed_csv_records_are_set_aside(spark, tmp_path):
+    # Made-up records: a band id that is no number, and a line that is too short.
+    for file, table in refresh.CSV_FILES.items():
+        (tmp_path / f"{file}.csv").write_text(",".join(SCHEMAS[table].names) + "\n")
+    with (tmp_path / "bands.csv").open("a") as bands:
+        bands.write('1," A ","Doom\n""x"", y",N/A,Active,u1\nx2,B,,Peru,Active,u2\n3,C\n')
+    imported = refresh.import_csv_files(spark, str(tmp_path), str(tmp_path / "tables"))
+    rejects = spark.read.parquet(str(tmp_path / "tables" / "csv_rejects")).collect()
+    assert {(r.file, r.reason) for r in rejects} == {("bands", "source_band_id is no bigint"), ("bands", "wrong number of fields")}
+    assert {r.record for r in rejects} == {"x2,B,,Peru,Active,u2", "3,C"}
+    assert [(r.file, r.source_band_id, r.band_name, r.genre, r.country) for r in imported.collect()] == [("bands", 1, " A ", 'Doom\n"x", y', "N/A")]
+
+
+def test_next_crawl_keeps_every_band(spark, tmp_path):
+    root = str(tmp_path)
+    after = refresh.load_next_crawl(spark, data_dir("sf0.001"), root)
+    first = spark.read.parquet(f"{sorted(p.path for p in os.scandir(root))[0]}/bands")
+    fixed = ["band_id", "source_band_id", "band_name", "deleted"]
+    assert first.select(fixed).exceptAll(after.select(fixed)).count() == 0
+    listed = jobs.crawl_band_listing(spark, data_dir("sf0.001")).select("source_band_id", F.col("name").alias("band_name"))
+    assert listed.join(after, ["source_band_id", "band_name"], "left_anti").count() == 0
+    assert after.count() == after.select("band_id").distinct().count()
+
+
+def test_album_file_update_is_repeatable(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    updated = refresh.update_album_file(spark, folder, str(tmp_path))
+    old = read_table(spark, folder, "album_rows")
+    pair = ["source_band_id", "source_album_id"]
+    assert old.join(updated, pair, "left_anti").count() == 0
+    crawled = jobs.extract_discographies(spark, folder)
+    assert same(extract.update_album_file(updated, crawled), updated)
+    assert crawled.where("band_name IS NOT NULL").withColumn("year", F.col("year").cast("string")).select(*old.columns).exceptAll(updated).count() == 0
