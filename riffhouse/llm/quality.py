@@ -127,10 +127,15 @@ def boilerplate(docs: DataFrame, max_docs: int = 10, max_words: int = 30) -> Dat
         .agg(F.sum("n").alias("n"))
     )
     common = lines.groupBy("host", "line_key").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") > max_docs)
-    return (
+    removed = (
         lines.join(common.select("host", "line_key"), ["host", "line_key"])
         .groupBy("host", "text_key")
-        .agg(F.collect_list("line_key").alias("keys"), F.sum("n").alias("removed_words"))
+        .agg(F.collect_list("line_key").alias("keys"), F.sum("n").alias("n"))
+    )
+    # Every copy of a text has added its words.
+    copies = _keyed(docs).groupBy("host", "text_key").agg(F.count(F.lit(1)).alias("copies"))
+    return removed.join(copies, ["host", "text_key"]).select(
+        "host", "text_key", "keys", (F.col("n") / F.col("copies")).cast("long").alias("removed_words")
     )
 
 
