@@ -6,8 +6,9 @@ such lines is rejected. Documents are also rejected on their own figures: too
 few words, or too much of the text inside repeated 8-word windows.
 
 Everything is built-in column expressions, so it runs in the JVM. Line counts
-are taken over distinct (host, text) pairs: thousands of exact copies count as
-one document, so a copied article does not become boilerplate.
+are taken over distinct (host, text) pairs, and of near copies one is counted:
+thousands of copies are one document, so a copied article does not become
+boilerplate.
 
 Defined results: NULL text is empty, NULL host is its own host, repeated rows
 get equal verdicts, an empty table gives an empty result, extra columns are
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 WINDOW = 8
 BLANKS = r"[\x09-\x0D\x20]+"
 SYMBOLS = r"[#*$%&|<>]"
+#: Hashes that stand for a text when near copies are sought, and how many of them texts meet under.
+SKETCH, MEETINGS = 16, 4
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -39,14 +42,15 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(text, BLANKS), lambda w: w != "")
 
 
-def _window_hashes(words: Column) -> Column:
-    """One hash per run of eight consecutive words, by doubling."""
+def _doubled(hashes: Column, step: int) -> Column:
+    """Hashes of windows twice as long, from those of ``step`` words."""
+    return _let(hashes, lambda h: F.zip_with(h, F.slice(h, step + 1, F.size(h)), lambda a, b: F.xxhash64(a, b)))
 
-    def doubled(hashes: Column, step: int) -> Column:
-        return _let(hashes, lambda h: F.zip_with(h, F.slice(h, step + 1, F.size(h)), lambda a, b: F.xxhash64(a, b)))
 
+def _window_hashes(words: Column) -> Column:
+    """One hash per run of eight consecutive words, by doubling."""
     singles = F.transform(words, lambda w: F.xxhash64(w))
-    return F.slice(doubled(doubled(doubled(singles, 1), 2), 4), 1, F.greatest(F.size(words) - (WINDOW - 1), F.lit(0)))
+    return F.slice(_doubled(_doubled(_doubled(singles, 1), 2), 4), 1, F.greatest(F.size(words) - (WINDOW - 1), F.lit(0)))
 
 
 def _covered(hashes: Column) -> Column:
@@ -100,9 +104,16 @@ def text_figures(text: Column) -> Column:
 
 
 def _line_key(line: Column) -> Column:
-    """Hash of a line in lower case, with single blanks and every digit as 0."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(line), BLANKS, " "), r"\d", "0")
-    return F.xxhash64(F.trim(plain))
+    """Hash of a line in lower case, with single blanks.
+
+    Every digit counts as 0, so that notices with dates and page numbers are
+    equal; where digits outnumber letters, as in table rows, they are the content
+    and stay.
+    """
+    plain = F.trim(F.regexp_replace(F.lower(line), BLANKS, " "))
+    masked = F.regexp_replace(plain, r"\d", "0")
+    table_row = F.regexp_count(plain, F.lit(r"\d")) > F.regexp_count(plain, F.lit(r"\p{L}"))
+    return F.xxhash64(F.when(plain.rlike(r"\d") & table_row, plain).otherwise(masked))
 
 
 def _keyed(docs: DataFrame, *extra: Column) -> DataFrame:
@@ -112,12 +123,40 @@ def _keyed(docs: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def boilerplate(docs: DataFrame, max_docs: int = 10, max_words: int = 30) -> DataFrame:
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of the text's four-word windows: near copies share
+    most of them."""
+
+    def windows(words: Column) -> Column:
+        hashes = _doubled(_doubled(F.transform(words, lambda w: F.xxhash64(w)), 1), 2)
+        return F.slice(hashes, 1, F.greatest(F.size(words) - 3, F.lit(1)))
+
+    return F.slice(F.sort_array(F.array_distinct(_let(_words(text), windows))), 1, SKETCH)
+
+
+def near_copies(docs: DataFrame) -> DataFrame:
+    """(host, text_key) of the texts that are near copies of another text of
+    their host, without one text of each group.
+
+    Texts meet under their smallest hashes, and each is compared with the first
+    text under each of them, so a group of any size costs one comparison a hash.
+    """
+    texts = _keyed(docs).select("host", "text_key", _sketch(F.col("text")).alias("sketch"))
+    texts = texts.groupBy("host", "text_key").agg(F.first("sketch").alias("sketch"))
+    met = texts.withColumn("hash", F.explode(F.slice("sketch", 1, MEETINGS)))
+    first = met.groupBy("host", "hash").agg(F.min(F.struct("text_key", "sketch")).alias("first"), F.count(F.lit(1)).alias("n"))
+    pairs = met.join(first.where("n > 1").select("host", "hash", "first"), ["host", "hash"]).where("first.text_key < text_key")
+    alike = 2 * F.size(F.array_intersect("sketch", "first.sketch")) >= F.size("sketch")
+    return pairs.where(alike).select("host", "text_key").distinct()
+
+
+def boilerplate(docs: DataFrame, max_docs: int = 10, max_percent: int = 5, max_words: int = 30) -> DataFrame:
     """(host, text_key, keys, removed_words): the boilerplate lines of each text.
 
     A line of at most ``max_words`` words is boilerplate when more than
-    ``max_docs`` different texts of its host hold it. Longer shared passages
-    are copies, which deduplication handles. ``docs`` has text and source.
+    ``max_docs`` different texts of its host hold it, and more than
+    ``max_percent`` percent of them. A group of near copies counts as one text.
+    ``docs`` has text and source.
     """
     lines = _keyed(docs).select("host", "text_key", F.explode(F.split("text", "\n")).alias("line"))
     lines = (
@@ -126,7 +165,12 @@ def boilerplate(docs: DataFrame, max_docs: int = 10, max_words: int = 30) -> Dat
         .groupBy("host", "text_key", _line_key(F.col("line")).alias("line_key"))
         .agg(F.sum("n").alias("n"))
     )
-    common = lines.groupBy("host", "line_key").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") > max_docs)
+    repeats = near_copies(docs)
+    counted = lines.join(repeats, ["host", "text_key"], "left_anti")
+    common = counted.groupBy("host", "line_key").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") > max_docs)
+    texts = _keyed(docs).select("host", "text_key").distinct().join(repeats, ["host", "text_key"], "left_anti")
+    hosts = texts.groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
+    common = common.join(hosts, "host").where(100 * F.col("docs") > max_percent * F.col("texts"))
     removed = (
         lines.join(common.select("host", "line_key"), ["host", "line_key"])
         .groupBy("host", "text_key")
