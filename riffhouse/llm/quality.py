@@ -146,22 +146,25 @@ def near_copies(docs: DataFrame) -> DataFrame:
     met = texts.withColumn("hash", F.explode(F.slice("sketch", 1, MEETINGS)))
     first = met.groupBy("host", "hash").agg(F.min(F.struct("text_key", "sketch")).alias("first"), F.count(F.lit(1)).alias("n"))
     pairs = met.join(first.where("n > 1").select("host", "hash", "first"), ["host", "hash"]).where("first.text_key < text_key")
-    alike = 2 * F.size(F.array_intersect("sketch", "first.sketch")) >= F.size("sketch")
+    # Of the smallest hashes of both texts together, the share that both hold
+    # estimates how much of all their windows they share; a long notice alone is too little.
+    both = F.slice(F.sort_array(F.array_union("sketch", "first.sketch")), 1, SKETCH)
+    shared = F.array_intersect(both, F.array_intersect("sketch", "first.sketch"))
+    alike = 5 * F.size(shared) >= 3 * F.size(both)
     return pairs.where(alike).select("host", "text_key").distinct()
 
 
-def boilerplate(docs: DataFrame, max_docs: int = 10, max_percent: int = 5, max_words: int = 30) -> DataFrame:
+def boilerplate(docs: DataFrame, max_docs: int = 10, max_percent: int = 5) -> DataFrame:
     """(host, text_key, keys, removed_words): the boilerplate lines of each text.
 
-    A line of at most ``max_words`` words is boilerplate when more than
-    ``max_docs`` different texts of its host hold it, and more than
-    ``max_percent`` percent of them. A group of near copies counts as one text.
-    ``docs`` has text and source.
+    A line of any length is boilerplate when more than ``max_docs`` different
+    texts of its host hold it, and more than ``max_percent`` percent of them. A
+    group of near copies counts as one text. ``docs`` has text and source.
     """
     lines = _keyed(docs).select("host", "text_key", F.explode(F.split("text", "\n")).alias("line"))
     lines = (
         lines.withColumn("n", F.size(_words(F.col("line"))))
-        .where(F.col("n").between(1, max_words))
+        .where("n > 0")
         .groupBy("host", "text_key", _line_key(F.col("line")).alias("line_key"))
         .agg(F.sum("n").alias("n"))
     )
