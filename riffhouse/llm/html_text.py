@@ -1,12 +1,10 @@
-"""Main text of web pages by line-block distribution.
+"""Main text of web pages by blocks.
 
-Markup is stripped so that each block element leaves one line, and a line
-weighs as much as its text outside menus, notices and other surroundings.
-Summed over a sliding window of lines, the weights surge where the article
-starts and dive where it ends; every line with weight between a surge and the
-dive after it is kept. Of several such stretches, those that an ``article`` or
-``main`` element holds are taken, else the heaviest one and all that reach a
-fair share of it.
+Markup is stripped so that each block element leaves one line. Lines inside
+menus, notices and other surroundings are left out, and every other line is
+kept, however adverts or forms divide the text. Where ``article`` and ``main``
+elements hold most of that text, they decide and the rest is left out; a teaser
+in such an element does not.
 
 Defined results: NULL and broken pages give what text they have or an empty
 string, repeated rows give equal texts, an empty table gives an empty result.
@@ -21,7 +19,6 @@ from pyspark.sql import DataFrame
 
 from riffhouse.llm.batches import map_texts
 
-WINDOW = 3
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-z][a-z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.I | re.S)
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -89,26 +86,12 @@ def lines(page: str) -> list[tuple[str, bool, bool]]:
     return out
 
 
-def main_text(page: str, window: int = WINDOW, share: float = 0.3) -> str:
+def main_text(page: str) -> str:
     """The article's blocks, one a line."""
-    found = lines(page)
-    within = any(inside and not aside for _, aside, inside in found)
-    weights = [0 if aside or within and not inside else len(text) for text, aside, inside in found]
-    stretches, start, last = [], None, -1
-    for i in range(len(weights)):
-        surge = sum(weights[i : i + window])
-        if start is None and surge and weights[i]:
-            start = i
-        if weights[i]:
-            last = i
-        if start is not None and not surge:  # the dive
-            stretches.append((start, last + 1))
-            start = None
-    if start is not None:
-        stretches.append((start, last + 1))
-    masses = [sum(weights[a:b]) for a, b in stretches]
-    kept = [s for s, mass in zip(stretches, masses, strict=True) if within or mass >= share * max(masses)]
-    return "\n".join(found[i][0] for a, b in kept for i in range(a, b) if weights[i])
+    free = [(text, inside) for text, aside, inside in lines(page) if not aside]
+    own = sum(len(text) for text, inside in free if inside)
+    within = 2 * own > sum(len(text) for text, _ in free)
+    return "\n".join(text for text, inside in free if inside or not within)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -50,6 +50,15 @@ def test_chat_turns_read_back(spark):
     assert chat.read_back(formatted.limit(0)).count() == 0
 
 
+def test_page_text_around_adverts_and_teasers():
+    first, last = "A long first part. " * 20, "A short end."
+    advert = "<div class='ad'><p>Buy</p><p>this</p><p>now</p><p>!</p></div>"
+    assert html_text.main_text(f"<div><p>{first}</p>{advert}<p>{last}</p></div>") == f"{first.strip()}\n{last}"
+    teaser = "<article>Read this too</article>"
+    assert html_text.main_text(f"<div><p>{first}</p></div>{teaser}").startswith(first.strip())
+    assert html_text.main_text(f"<article>{first}</article><p>Imprint</p>") == first.strip()
+
+
 def test_packing_is_an_exact_round_trip(odd, odd_rows):
     file = os.path.join(FOLDER, "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)
