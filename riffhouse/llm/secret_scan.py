@@ -3,8 +3,9 @@
 Three patterns find assigned secrets, access keys and long hex strings. Beyond
 them, a string that follows a word such as "key" or "auth" is compressed with
 zstandard, primed with a dictionary of common identifiers and the text around
-it. Names and repeated code cost a few bytes there; a random secret costs
-nearly its full length, and is reported as ``novel``.
+it, without other copies of the string. Names cost a few bytes there; a secret
+costs nearly as much as random characters of the same kinds, and is reported as
+``novel``.
 
 Positions are code points, end exclusive. Defined results: NULL text is empty,
 equal texts have equal findings, an empty table gives an empty result.
@@ -12,7 +13,10 @@ equal texts have equal findings, an empty table gives an empty result.
 
 from __future__ import annotations
 
+import random
 import re
+import string
+from functools import lru_cache
 
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -39,12 +43,41 @@ ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789abcdef http:// https:// localhost 127.0.0.1
 AROUND = 1000
 
 
+@lru_cache(4096)
+def _random_like(size: int, alphabet: str) -> bytes:
+    return "".join(random.Random(size).choices(alphabet, k=size)).encode()
+
+
+def _alphabet(candidate: str) -> str:
+    """The characters that ``candidate`` is drawn from, by kind."""
+    used = set(candidate)
+    for hexadecimal in ("0123456789abcdef", "0123456789ABCDEF"):
+        if used <= set(hexadecimal):
+            return hexadecimal
+    kinds = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+    return "".join([k for k in kinds if used & set(k)] + sorted(used - set("".join(kinds))))
+
+
+def surroundings(text: str, start: int, end: int) -> str:
+    """The text around [``start``, ``end``) without other copies of what stands there."""
+    candidate, size = text[start:end], end - start
+    first, last = max(0, start - AROUND), min(len(text), end + AROUND)
+    cut = text.find(candidate, max(0, first - size + 1), min(start, first + size - 1))
+    if 0 <= cut < first:
+        first = cut + size
+    cut = text.rfind(candidate, max(end, last - size + 1), last + size - 1)
+    if cut >= 0 and cut + size > last:
+        last = cut
+    return text[first:start].replace(candidate, "") + text[end:last].replace(candidate, "")
+
+
 def novelty(candidate: str, around: str) -> float:
     """Bytes that ``candidate`` adds to a stream primed with ``around`` and the
-    identifiers, as a share of its own length."""
+    identifiers, as a share of what random characters of its kinds add."""
     primer = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=9, dict_data=primer, write_content_size=False, write_checksum=False)
-    return (len(packer.compress(candidate.encode())) - len(packer.compress(b""))) / len(candidate)
+    empty = len(packer.compress(b""))
+    return (len(packer.compress(candidate.encode())) - empty) / (len(packer.compress(_random_like(len(candidate), _alphabet(candidate)))) - empty)
 
 
 def find(text: str, least: float = 0.85) -> list[tuple[str, int, int]]:
@@ -65,7 +98,7 @@ def find(text: str, least: float = 0.85) -> list[tuple[str, int, int]]:
             start, end = m.span(1)
             if any(a < end and start < b for _, a, b in known) or not re.search(r"\d", m[1]) or not re.search(r"[A-Za-z]", m[1]):
                 continue
-            if novelty(m[1], text[max(0, start - AROUND) : start] + text[end : end + AROUND]) >= least:
+            if novelty(m[1], surroundings(text, start, end)) >= least:
                 found.append(("novel", start, end))
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
