@@ -35,6 +35,18 @@ option) any later version."""),
     ("GPL-2.0-or-later", """This program is free software; you can redistribute it and/or modify it under the terms of the
 GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
 option) any later version."""),
+    ("LGPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of the
+GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+your option) any later version."""),
+    ("LGPL-2.1-or-later", """This program is free software; you can redistribute it and/or modify it under the terms of the
+GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at
+your option) any later version."""),
+    ("LGPL-2.0-or-later", """This program is free software; you can redistribute it and/or modify it under the terms of the
+GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at
+your option) any later version."""),
+    ("AGPL-3.0-or-later", """This program is free software: you can redistribute it and/or modify it under the terms of the
+GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+your option) any later version."""),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
     ("MIT", "Released under the MIT License."),
@@ -42,7 +54,28 @@ MPL was not distributed with this file, You can obtain one at http://mozilla.org
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
+
+_V2, _V21, _V3 = (rf"\b(?:version |v ?){v}\b" for v in ("2(?! 1)", "2 1", "3"))
+_GPL, _LGPL, _AGPL = (rf"\bgnu {kind}general public license\b" for kind in ("", "lesser ", "affero "))
+#: By license, patterns of its name and version in lower-case words with single blanks.
+NAMES = {
+    "MIT": [r"\bmit\b"],
+    "Apache-2.0": [r"\bapache (?:software )?license (?:version )?(?:v ?)?2\b"],
+    "GPL-3.0-or-later": [_GPL, _V3], "GPL-3.0": [_GPL, _V3],
+    "GPL-2.0-or-later": [_GPL, _V2], "GPL-2.0": [_GPL, _V2],
+    "LGPL-3.0-or-later": [_LGPL, _V3], "LGPL-3.0": [_LGPL, _V3],
+    "LGPL-2.1-or-later": [_LGPL, _V21], "LGPL-2.1": [_LGPL, _V21],
+    "LGPL-2.0-or-later": [r"\bgnu library general public license\b", _V2],
+    "AGPL-3.0-or-later": [_AGPL, _V3], "AGPL-3.0": [_AGPL, _V3],
+    "MPL-2.0": [r"\bmozilla public license (?:version )?(?:v ?)?2\b"],
+    "CC-BY-4.0": [r"\bcc by v?4\b"],
+    "CC-BY-SA-4.0": [r"\bcc by sa v?4\b"],
+    "CC-BY-NC-4.0": [r"\bcc by nc v?4\b"],
+}

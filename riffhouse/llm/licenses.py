@@ -4,7 +4,8 @@ A text stretch and a notice are anchored on the words that each holds exactly
 once. The longest increasing subsequence of those anchors keeps their order,
 and the gaps between them are aligned the same way until nothing is left. The
 share of the notice's words that found a partner is its coverage, so reflowed,
-re-punctuated or slightly edited notices are still recognised.
+re-punctuated or slightly edited notices are still recognised. Where a notice
+names its license and version, the text must name the same ones.
 
 Each text is compared in overlapping stretches of twice a notice's length, so
 a notice is found wherever it stands and as often as it occurs. Stretches that
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riffhouse.llm.batches import map_texts
-from riffhouse.llm.license_notices import NOTICES
+from riffhouse.llm.license_notices import NAMES, NOTICES
 
 WORD = re.compile(r"[a-z0-9]+")
 
@@ -67,6 +68,12 @@ def align(notice: list[str], text: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def _names_it(license: str, notice: list[str], found: list[str]) -> bool:
+    """Whether ``found`` holds the license's name and version where ``notice`` does."""
+    ours, theirs = " ".join(notice), " ".join(found)
+    return all(re.search(p, theirs) or not re.search(p, ours) for p in NAMES.get(license, ()))
+
+
 def find(text: str, notices: list[tuple[str, list[str]]], least: float) -> list[tuple[str, float, int, int]]:
     """(license, coverage, start, end) in order, in code points; of overlapping
     findings the one that pairs most words, then the better covered, stays."""
@@ -85,7 +92,7 @@ def find(text: str, notices: list[tuple[str, list[str]]], least: float) -> list[
             stretch = words[at : at + 2 * size]
             if len(own.difference(stretch)) <= spare:
                 pairs = align(notice, stretch)
-                if len(pairs) >= size - spare:
+                if len(pairs) >= size - spare and _names_it(name, notice, stretch[pairs[0][1] : pairs[-1][1] + 1]):
                     hits.append((len(pairs), len(pairs) / size, name, spans[at + pairs[0][1]][0], spans[at + pairs[-1][1]][1]))
     kept: list[tuple[str, float, int, int]] = []
     for _, coverage, name, start, end in sorted(hits, key=lambda h: (-h[0], -h[1], h[2], h[3])):
