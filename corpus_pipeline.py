@@ -51,10 +51,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each written to the shared folder
-    and read again, and return the packed sequences."""
+    and read again, and return the packed sequences, which lie there by length."""
     folder = scratch_path(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
+    *cleaning, (last, pack) = STAGES
+    for name, stage in cleaning:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    packing.write_buckets(pack(spark, docs, sf_dir), f"{folder}/{last}")
+    return spark.read.parquet(f"{folder}/{last}").drop("bucket")

@@ -7,10 +7,14 @@ import os
 
 import numpy as np
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from riffhouse.llm import chat, html_text, packing, tokens
 
+from .conftest import frame, prose
+
 FOLDER = os.environ["TOKENIZER_DIR"]
 
 
@@ -70,6 +74,17 @@ def test_packing_is_an_exact_round_trip(odd, odd_rows):
         assert ids.tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
+def test_pipeline_lays_sequences_out_by_length(spark, tmp_path):
+    frame(spark, [(i, prose(i, 30 + 9 * i), "a") for i in range(12)]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("q", prose(99, 20))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    sequences = corpus_pipeline.run(spark, str(tmp_path))
+    files = sequences.groupBy(F.input_file_name().alias("file")).agg(F.collect_set("length").alias("lengths"), F.count("*").alias("n")).collect()
+    assert len(files) > 1 and all(len(r.lengths) == 1 for r in files)
+    rows = sequences.collect()
+    assert {r.doc_id for r in rows} == set(range(12)) and "bucket" not in sequences.columns
+    assert sum(r.length for r in rows) == sum({r.doc_id: r.doc_tokens for r in rows}.values())
+
+
 STRANGE = ["", " ", "a ", "  x  y ", "it's <|endoftext|> don't ΑΣ. x́ İx tab\tb\r\nc\x85d　e ▁ a▁b \x00 ①½ 'start", "a" * 5000]
 
 
