@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riffhouse.llm import decontaminate, html_text, licenses, packing, quality, secret_scan, simhash, substring_dedup, tokens
+from riffhouse.llm import decontaminate, html_text, licenses, minhash, packing, quality, search, secret_scan, simhash, substring_dedup, tokens
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -84,3 +84,14 @@ def token_report(spark: SparkSession, base_dir: str, tokenizers: str | None = No
     """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens."""
     counted = tokens.count_tokens(_table(spark, base_dir, "documents").select("doc_id", "text"), _tokenizer(tokenizers, "piece_bpe_32k.model"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def best_documents(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` best-matching documents for every benchmark item."""
+    return search.rank(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), k)
+
+
+def similar_text_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate group of every document by common word shingles, and which one to keep."""
+    found = minhash.groups(_table(spark, base_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
