@@ -395,12 +395,16 @@ def duplicate_band_names(stg_bands: DataFrame) -> DataFrame:
     return per_name.where(F.col("bands") >= 2)
 
 
+def title_words(title: Column) -> Column:
+    """The words of a track title, in lower case and in order."""
+    # Lower case can turn a letter into two characters, so the title is split first.
+    return F.transform(F.regexp_extract_all(title, F.lit(_WORD), F.lit(0)), F.lower)
+
+
 def track_title_word_counts(track_rows: DataFrame) -> DataFrame:
     """Word frequencies in distinct track titles, with the albums using each."""
     titles = distinct_tracks(track_rows).where(F.col("track_name").isNotNull())
-    words = titles.select(
-        "source_album_id", F.explode(F.regexp_extract_all("track_name", F.lit(_WORD), 0)).alias("word")
-    ).withColumn("word", F.lower("word"))  # lower case can turn a letter into two characters
+    words = titles.select("source_album_id", F.explode(title_words(F.col("track_name"))).alias("word"))
     return words.groupBy("word").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("source_album_id").alias("albums")
     )
@@ -459,3 +463,17 @@ def album_track_gaps_by_band(track_rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("albums"), F.count_if(F.coalesce(_has_gaps(), F.lit(False))).alias("albums_with_gaps")
     )
     return rows.select("*", (F.col("albums_with_gaps") / F.col("albums")).alias("gap_share"))
+
+
+def best_reviewed_albums(memberships: DataFrame, scores: DataFrame) -> DataFrame:
+    """Albums that no other album of their genre beats in both reviews and score.
+
+    A genre's albums are first reduced to the best score for each number of
+    reviews; one of these is unbeaten if no larger number of reviews has a score
+    as good.
+    """
+    albums = memberships.select("genre_name", "source_album_id").distinct().join(scores, "source_album_id")
+    best = albums.groupBy("genre_name", "review_count").agg(F.max("review_pct").alias("review_pct"))
+    more_reviews = Window.partitionBy("genre_name").orderBy(F.desc("review_count")).rowsBetween(Window.unboundedPreceding, -1)
+    unbeaten = best.withColumn("rival", F.max("review_pct").over(more_reviews)).where("rival IS NULL OR review_pct > rival").drop("rival")
+    return albums.join(unbeaten, ["genre_name", "review_count", "review_pct"]).select("genre_name", "source_album_id", "review_count", "review_pct")

@@ -12,7 +12,7 @@ no page body is moved by the decision itself.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riffhouse.functions.series import explode_series
@@ -275,3 +275,52 @@ def next_fetch_plan(planned: DataFrame, triage: DataFrame) -> DataFrame:
         F.when(unfetched, F.lit(1)).otherwise(F.col("attempts") + 1).cast("int").alias("next_attempt"),
         F.when(unfetched, F.lit(0)).otherwise(F.col("wait_s")).cast("int").alias("wait_s"),
     )
+
+
+def fetch_failed(status: Column) -> Column:
+    """Whether a fetch raised or came back with an error status."""
+    return status.isNull() | (status >= 400)
+
+
+def fetch_recovery_times(fetches: DataFrame) -> DataFrame:
+    """Each failed fetch with the next success of its URL, if any, and the time between.
+
+    Fetches of one URL at one moment are merged first. Going back in time, the
+    last success seen is the next one, so one pass over a URL's moments answers
+    all its failures.
+    """
+    failed = fetch_failed(F.col("status"))
+    moments = fetches.groupBy("kind", "url", "fetched_at").agg(F.max(failed).alias("failed"), F.max(~failed).alias("succeeded"))
+    later = Window.partitionBy("kind", "url").orderBy(F.desc("fetched_at")).rowsBetween(Window.unboundedPreceding, -1)
+    next_success = F.min(F.when(F.col("succeeded"), F.col("fetched_at"))).over(later)
+    found = moments.withColumn("recovered_at", next_success).where("failed")
+    seconds = (F.unix_micros("recovered_at") - F.unix_micros("fetched_at")) / 1e6
+    return found.select("kind", "url", F.col("fetched_at").alias("failed_at"), "recovered_at", seconds.alias("recovery_s"))
+
+
+def overdue_retries(latest: DataFrame) -> DataFrame:
+    """(kind, url, attempt, retry_at) of URLs whose wait had passed by the last fetch seen.
+
+    ``latest`` has kind, url, attempts, status, fetched_at of the latest attempt
+    and last_seen, the time of the URL's last fetch.
+    """
+    now = latest.agg(F.max("last_seen").alias("now"))
+    due = with_outcome(latest.where(F.col("kind").isin(TRIAGED_KINDS))).where("outcome = 'retry'")
+    retry_at = F.timestamp_micros(F.unix_micros("fetched_at") + F.col("wait_s").cast("long") * 1_000_000)
+    waiting = due.select("kind", "url", F.col("attempts").alias("attempt"), retry_at.alias("retry_at"))
+    return waiting.join(F.broadcast(now), F.col("retry_at") <= F.col("now")).drop("now")
+
+
+def crawl_sessions(slots: DataFrame, gap_s: int) -> DataFrame:
+    """Unbroken stretches of each kind's fetches: kind, session_start, session_end,
+    fetches and errors.
+
+    ``slots`` has the first and last fetch, fetches and errors of each stretch
+    of ``gap_s`` seconds, within which no gap can be too long.
+    """
+    order = Window.partitionBy("kind").orderBy("first")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
+    numbered = slots.withColumn("pause", pause).withColumn("session", F.count(F.when(F.col("pause").isNull() | (F.col("pause") > gap_s * 1_000_000), 1)).over(order))
+    return numbered.groupBy("kind", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("fetches").alias("fetches"), F.sum("errors").alias("errors")
+    ).drop("session")

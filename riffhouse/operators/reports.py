@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riffhouse.operators.staging import genre_facts
 from riffhouse.operators.warehouse import BAND_COLUMNS
 
 
@@ -30,6 +31,17 @@ def country_genre_counts(countries: DataFrame, band_countries: DataFrame, band_g
     return rows.groupBy("country_name", "genre_name").agg(F.count(F.lit(1)).alias("band_count"))
 
 
+def band_file_genre_counts(bands: DataFrame) -> DataFrame:
+    """``country_genre_counts`` of a warehouse built from these staged bands.
+
+    Every band counts on its own, whatever other bands there are, so the counts
+    of some bands can be taken from the total and added again.
+    """
+    placed = bands.where(F.col("country").isNotNull()).select("source_band_id", "band_name", F.col("country").alias("country_name"))
+    genres = genre_facts(bands).select("source_band_id", "band_name", "genre_name")
+    return placed.join(genres, ["source_band_id", "band_name"]).groupBy("country_name", "genre_name").agg(F.count(F.lit(1)).alias("band_count"))
+
+
 def changed_genre_flag(bands: DataFrame, band_genres: DataFrame, n: int = 100) -> DataFrame:
     """For the ``n`` smallest band ids with genres: 1 when any genre is tied
     to a career phase, else 0."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riffhouse.functions.ids import assign_row_ids
+from riffhouse.functions.text import duration_seconds
 from riffhouse.operators.skew import skewed_join
 from riffhouse.sources.tables import WH_BANDS, WH_COUNTRIES
 
@@ -182,3 +183,29 @@ def band_countries_view(countries: DataFrame, bands: DataFrame) -> DataFrame:
     return bands.where(F.col("country_id").isNotNull()).join(
         countries.select("country_id"), "country_id"
     ).select("country_id", "band_id")
+
+
+def album_tracks(albums: DataFrame, view: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Saved tracks under every warehouse album: band_id, album_id, track_number,
+    track_name, track_length, seconds.
+
+    ``view`` is the albums view over the staged ``albums``. A split album has
+    its tracks under each of its bands, whichever they were saved under.
+    """
+    sources = albums.select((F.col("stg_album_id") + 1).alias("album_id"), "source_album_id")
+    values = tracks.select("source_album_id", "track_number", "track_name", "track_length").distinct()
+    return view.select("band_id", "album_id").join(sources, "album_id").join(values, "source_album_id").select(
+        "band_id", "album_id", "track_number", "track_name", "track_length", duration_seconds(F.col("track_length")).cast("long").alias("seconds")
+    )
+
+
+def unplaced_rows(albums: DataFrame, view: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Staged albums without a warehouse band and saved tracks without a
+    warehouse album, with the reason."""
+    numbered = albums.withColumn("album_id", F.col("stg_album_id") + 1)
+    placed = numbered.join(view.select("album_id"), "album_id", "left_semi").select("source_album_id")
+    lost_albums = numbered.join(view.select("album_id"), "album_id", "left_anti").drop("album_id")
+    lost_tracks = tracks.drop("stg_track_id").distinct().join(placed, "source_album_id", "left_anti")
+    return lost_albums.withColumn("reason", F.lit("album without a band")).unionByName(
+        lost_tracks.withColumn("reason", F.lit("track without an album")), allowMissingColumns=True
+    )

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riffhouse.operators import analytics, crawl, extract, graphs, releases, reports, sketches
+from riffhouse.operators import analytics, crawl, extract, graphs, names, releases, reports, sketches
 from riffhouse.operators import staging as stg
 from riffhouse.operators import warehouse as wh
 from riffhouse.plans.catalogue import Catalogue
-from riffhouse.session import checkpoint_dir
+from riffhouse.session import checkpoint_dir, stored
 from riffhouse.sources.tables import read_table
 
 
@@ -238,6 +238,12 @@ def crawl_retry_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     return crawl.crawl_retry_backlog(crawl.response_triage(read_table(spark, base_dir, "fetch_log")))
 
 
+def fetch_recovery_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each failed fetch took until its URL could be fetched again."""
+    fetches = [read_table(spark, base_dir, t).select("kind", "url", "status", "fetched_at") for t in ("responses", "fetch_log")]
+    return crawl.fetch_recovery_times(fetches[0].unionByName(fetches[1]))
+
+
 def listing_page_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """One listing request per 500-row page of each letter bucket."""
     return Crawl(spark, base_dir).page_plan()
@@ -369,6 +375,12 @@ def genre_review_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.genre_review_stats(_memberships(cat), analytics.album_review_scores(cat.album_rows))
 
 
+def best_reviewed_albums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Albums of each genre that no other beats in both reviews and score."""
+    cat = Catalogue(spark, base_dir)
+    return analytics.best_reviewed_albums(_memberships(cat), analytics.album_review_scores(cat.album_rows))
+
+
 def album_type_mix_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     """Release types per genre and their share of the genre's albums."""
     return analytics.album_type_mix_by_genre(_memberships(Catalogue(spark, base_dir)))
@@ -475,6 +487,11 @@ def track_title_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.track_title_word_counts(read_table(spark, base_dir, "track_rows"))
 
 
+def misspelt_band_names(spark: SparkSession, base_dir: str, max_distance: int = 2) -> DataFrame:
+    """Pairs of band names that are probably misspellings of each other."""
+    return names.misspelt_names(names.band_names(Catalogue(spark, base_dir).bands_typed), max_distance)
+
+
 def band_renames(spark: SparkSession, base_dir: str) -> DataFrame:
     """Band ids known under two or more names across staging and the warehouse."""
     cat = Catalogue(spark, base_dir)
@@ -522,6 +539,44 @@ def band_split_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return comps.select(F.col("id").alias("source_band_id"), "component", "size")
 
 
+def genre_families(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Genres divided into families that bands combine more often than chance would."""
+    facts = Catalogue(spark, base_dir).genre_facts
+    genres = facts.select(F.col("genre_name").alias("id")).distinct()
+    pairs = analytics.genre_cooccurrence_weights(facts).select(
+        F.col("genre_a").alias("src"), F.col("genre_b").alias("dst"), F.col("band_count").alias("weight")
+    )
+    found = stored(graphs.families(genres, pairs), "genre-families")
+    sizes = found.groupBy("family").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "family").select(F.col("id").alias("genre_name"), "family", "size")
+
+
+def _band_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(src, dst): bands on a common album, in both directions, once. A release
+    lists few bands, so the pairs of an album are few."""
+    listed = read_table(spark, base_dir, "album_rows").select("source_album_id", F.col("source_band_id").alias("src")).distinct()
+    # Most albums have one band only.
+    shared = listed.groupBy("source_album_id").agg(F.count(F.lit(1)).alias("bands")).where("bands > 1").select("source_album_id")
+    listed = listed.join(shared, "source_album_id")
+    return stored(listed.join(listed.withColumnRenamed("src", "dst"), "source_album_id").where("src != dst").select("src", "dst").distinct(), "band-links")
+
+
+def band_separation(spark: SparkSession, base_dir: str, start_band_id: int | None = None) -> DataFrame:
+    """How many shared releases separate each band from one band, by default the most linked one."""
+    links = _band_links(spark, base_dir)
+    if start_band_id is None:
+        most = links.groupBy("src").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "src").first()
+        if most is None:
+            return links.select(F.col("src").alias("source_band_id"), F.lit(0).alias("distance"), F.col("dst").alias("via"))
+        start_band_id = most["src"]
+    return graphs.distances(links, start_band_id).withColumnRenamed("id", "source_band_id")
+
+
+def band_core_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely linked the bands around each band are, by shared releases."""
+    return graphs.core_numbers(_band_links(spark, base_dir)).withColumnRenamed("id", "source_band_id")
+
+
 # sketches and similarity
 def approx_distinct_genres_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate number of distinct genres among a country's bands."""

@@ -17,11 +17,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riffhouse.operators import crawl, extract, releases, reports, staging
+from riffhouse.operators import crawl, extract, history, releases, reports, search, staging
 from riffhouse.operators import warehouse as wh
+from riffhouse.operators.analytics import title_words
 from riffhouse.plans.catalogue import Catalogue
 from riffhouse.plans.jobs import Crawl
-from riffhouse.session import scratch_path
+from riffhouse.session import scratch_path, stored
 from riffhouse.sources.csv import csv_scan_checked
 from riffhouse.sources.tables import (
     BAND_ROWS,
@@ -197,6 +198,55 @@ def load_next_crawl(spark: SparkSession, base_dir: str, out_root: str | None = N
     return incremental_load(spark, base_dir, root, band_rows=crawl_band_files(spark, base_dir))
 
 
+def band_history(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Load the band file and then the newly crawled listing, and keep the
+    history of every band beside the snapshots. Returns the history: the values
+    of each band for every run of loads in which they stayed the same."""
+    root = out_root or scratch_path(spark, "warehouse")
+    table_sink(history.first_history(read_table(spark, base_dir, "wh_bands")), f"{root}/history/load=0")
+    loads = ((1, lambda: incremental_load(spark, base_dir, root)),
+             (2, lambda: incremental_load(spark, base_dir, root, band_rows=crawl_band_files(spark, base_dir))))
+    for number, load in loads:
+        before = spark.read.parquet(f"{root}/history/load={number - 1}")
+        table_sink(history.extend_history(before, load(), number), f"{root}/history/load={number}")
+    return spark.read.parquet(f"{root}/history/load={number}")
+
+
+def load_warehouse_tracks(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write bands, albums and tracks as one new snapshot, and rows that belong
+    to no band or album to its rejects. Returns the tracks."""
+    cat = Catalogue(spark, base_dir)
+    folder = new_snapshot_folder(out_root or scratch_path(spark, "tracks-warehouse"))
+    table_sink(cat.bands, f"{folder}/bands")
+    table_sink(wh.albums_view(cat.stg_albums, spark.read.schema(WH_BANDS).parquet(f"{folder}/bands")), f"{folder}/albums")
+    albums, tracks = spark.read.parquet(f"{folder}/albums"), staging.typed_tracks(cat.track_rows)
+    table_sink(wh.album_tracks(cat.stg_albums, albums, tracks), f"{folder}/tracks")
+    table_sink(wh.unplaced_rows(cat.stg_albums, albums, tracks), f"{folder}/rejects")
+    commit_snapshot(spark, folder)
+    return spark.read.parquet(f"{folder}/tracks")
+
+
+def build_title_index(track_rows: DataFrame, folder: str) -> None:
+    """Write the word index of all song titles, in folders by word."""
+    songs = stored(search.songs(track_rows), "songs")
+    search.postings(songs).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/words")
+    table_sink(search.index_size(songs), f"{folder}/size")
+
+
+def search_titles(spark: SparkSession, folder: str, query: str, k: int = 20) -> DataFrame:
+    """The ``k`` songs that match ``query`` best, from a written index."""
+    words = spark.range(1).select(title_words(F.lit(query)).alias("words")).first()["words"]
+    index = spark.read.schema(search.INDEX).parquet(f"{folder}/words")
+    return search.search(index, spark.read.parquet(f"{folder}/size"), words, k)
+
+
+def track_search(spark: SparkSession, base_dir: str, query: str = "the winter wolf", k: int = 20, out_dir: str | None = None) -> DataFrame:
+    """Build the word index of all song titles and answer one search from it."""
+    folder = out_dir or scratch_path(spark, "title-index")
+    build_title_index(read_table(spark, base_dir, "track_rows"), folder)
+    return search_titles(spark, folder, query, k)
+
+
 def update_album_file(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Bring the album file up to date from newly crawled discographies and
     write it as a new snapshot; albums that they don't mention stay."""

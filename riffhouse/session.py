@@ -12,7 +12,7 @@ from types import ModuleType
 
 from pyspark import cloudpickle
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -41,6 +41,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/riffhouse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read again.
+
+    Like a checkpoint, but Spark then knows the table's true size. After a
+    checkpoint it keeps the estimate of the plan behind it, which grows from
+    round to round in a loop of joins.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_by_value(module: ModuleType) -> None:
     """Send the code of ``module`` with each Python task instead of importing
     it on the executors.

@@ -27,17 +27,26 @@ from pyspark.sql import functions as F
 from riffhouse.functions import pages
 from riffhouse.operators import crawl, extract
 from riffhouse.session import scratch_path, ship_by_value
-from riffhouse.sources.tables import RESPONSES
+from riffhouse.sources.tables import SCHEMAS
+
+
+def table_stream(spark: SparkSession, landing_dir: str, table: str, file_glob: str, max_files: int | None = None) -> DataFrame:
+    """The landed files of a crawl table as a stream, oldest first.
+
+    ``file_glob`` is matched in the landing folder and may name files or folders
+    of part files.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{file_glob}")
 
 
 def response_stream(
     spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The landing folder as a stream of responses, oldest files first."""
-    reader = spark.readStream.schema(RESPONSES).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing_dir)
+    """The landed responses as a stream."""
+    return table_stream(spark, landing_dir, "responses", file_glob, max_files_per_trigger)
 
 
 def _version_writer(out_dir: str):
@@ -57,7 +66,7 @@ def _current_version(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/{'odd' if newest % 2 else 'even'}").drop("batch_id")
 
 
-def _run(stream_writer, checkpoint: str) -> None:
+def process_landed(stream_writer, checkpoint: str) -> None:
     """Process everything landed so far, then stop (restartable)."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -82,7 +91,7 @@ def run_response_triage(stream: DataFrame, out_dir: str, checkpoint: str) -> Non
         .groupBy("kind", "url")
         .agg(F.max("attempt").alias("attempts"), F.max_by(F.col("status"), F.col("attempt")).alias("status"))
     )
-    _run(latest.writeStream.outputMode("complete").foreachBatch(_version_writer(out_dir)), checkpoint)
+    process_landed(latest.writeStream.outputMode("complete").foreachBatch(_version_writer(out_dir)), checkpoint)
 
 
 def triage_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -106,7 +115,7 @@ def run_fetch_rate(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
         F.count(F.when(F.col("status").isNull() | (F.col("status") >= 400), F.lit(1))).alias("errors"),
     )
     rows = hourly.select(F.col("w.start").alias("window_start"), "kind", "fetches", "errors")
-    _run(rows.writeStream.outputMode("complete").foreachBatch(_version_writer(out_dir)), checkpoint)
+    process_landed(rows.writeStream.outputMode("complete").foreachBatch(_version_writer(out_dir)), checkpoint)
 
 
 def fetch_rate_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -122,7 +131,7 @@ def run_band_listing(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     listing = stream.where(F.col("kind") == "listing")
     parsed = extract.parse_listing_records(listing)
     writer = parsed.writeStream.format("parquet").option("path", f"{out_dir}/pages").outputMode("append")
-    _run(writer, checkpoint)
+    process_landed(writer, checkpoint)
 
 
 def band_listing_pages(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -153,7 +162,7 @@ def run_response_ingest(stream: DataFrame, out_dir: str, checkpoint: str) -> Non
     table also go to the failure table. A replayed micro-batch rewrites its own folders."""
     ship_by_value(pages)
     album = stream.where(F.col("kind") == "album")
-    _run(album.writeStream.foreachBatch(_write_album_batch(out_dir)), checkpoint)
+    process_landed(album.writeStream.foreachBatch(_write_album_batch(out_dir)), checkpoint)
 
 
 def ingested_album_pages(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["responses", "band_rows", "album_rows", "track_rows", "failed_album_rows", "wh_countries", "wh_bands"]
+TABLES = ["responses", "band_rows", "album_rows", "track_rows", "failed_album_rows", "wh_countries", "wh_bands", "fetch_log"]
 
 
 def _norm(v):
