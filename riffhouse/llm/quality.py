@@ -6,11 +6,12 @@ such lines is rejected. Documents are also rejected on their own figures: too
 few words, or too much of the text inside repeated 8-word windows.
 
 Everything is built-in column expressions, so it runs in the JVM. Line counts
-are taken over distinct (host, text) pairs, and of near copies one is counted:
-thousands of copies are one document, so a copied article does not become
-boilerplate.
+are taken over distinct (host, text) pairs, so exact copies count once. Near
+copies count each, and the lines they share may become boilerplate, but the
+first of each group keeps its lines: pages that are mostly a common notice are
+rejected but for one, and so are the near copies of an article.
 
-Defined results: NULL text is empty, NULL host is its own host, repeated rows
+Defined results: NULL text is empty, a NULL host is the host with an empty name, repeated rows
 get equal verdicts, an empty table gives an empty result, extra columns are
 ignored (``score``) or passed through (``apply_rules``).
 """
@@ -134,9 +135,9 @@ def _sketch(text: Column) -> Column:
     return F.slice(F.sort_array(F.array_distinct(_let(_words(text), windows))), 1, SKETCH)
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
-    """(host, text_key) of the texts that are near copies of another text of
-    their host, without one text of each group.
+def first_copies(docs: DataFrame) -> DataFrame:
+    """(host, text_key) of the texts that have near copies on their host and come
+    first among them, so that one of each group can stay as it is.
 
     Texts meet under their smallest hashes, and each is compared with the first
     text under each of them, so a group of any size costs one comparison a hash.
@@ -147,19 +148,22 @@ def near_copies(docs: DataFrame) -> DataFrame:
     first = met.groupBy("host", "hash").agg(F.min(F.struct("text_key", "sketch")).alias("first"), F.count(F.lit(1)).alias("n"))
     pairs = met.join(first.where("n > 1").select("host", "hash", "first"), ["host", "hash"]).where("first.text_key < text_key")
     # Of the smallest hashes of both texts together, the share that both hold
-    # estimates how much of all their windows they share; a long notice alone is too little.
+    # estimates how much of all their windows they share.
     both = F.slice(F.sort_array(F.array_union("sketch", "first.sketch")), 1, SKETCH)
     shared = F.array_intersect(both, F.array_intersect("sketch", "first.sketch"))
-    alike = 5 * F.size(shared) >= 3 * F.size(both)
-    return pairs.where(alike).select("host", "text_key").distinct()
+    alike = pairs.where(5 * F.size(shared) >= 3 * F.size(both))
+    places = F.array(F.struct(F.col("first.text_key").alias("text_key"), F.lit(False).alias("later")), F.struct("text_key", F.lit(True).alias("later")))
+    roles = alike.select("host", F.explode(places).alias("place")).select("host", "place.*")
+    return roles.groupBy("host", "text_key").agg(F.max("later").alias("later")).where("NOT later").select("host", "text_key")
 
 
 def boilerplate(docs: DataFrame, max_docs: int = 10, max_percent: int = 5) -> DataFrame:
     """(host, text_key, keys, removed_words): the boilerplate lines of each text.
 
     A line of any length is boilerplate when more than ``max_docs`` different
-    texts of its host hold it, and more than ``max_percent`` percent of them. A
-    group of near copies counts as one text. ``docs`` has text and source.
+    texts of its host hold it, and more than ``max_percent`` percent of them.
+    The first of a group of near copies keeps its lines: an article that was
+    copied often then stays once. ``docs`` has text and source.
     """
     lines = _keyed(docs).select("host", "text_key", F.explode(F.split("text", "\n")).alias("line"))
     lines = (
@@ -168,19 +172,17 @@ def boilerplate(docs: DataFrame, max_docs: int = 10, max_percent: int = 5) -> Da
         .groupBy("host", "text_key", _line_key(F.col("line")).alias("line_key"))
         .agg(F.sum("n").alias("n"))
     )
-    repeats = near_copies(docs)
-    counted = lines.join(repeats, ["host", "text_key"], "left_anti")
-    common = counted.groupBy("host", "line_key").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") > max_docs)
-    texts = _keyed(docs).select("host", "text_key").distinct().join(repeats, ["host", "text_key"], "left_anti")
-    hosts = texts.groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
+    common = lines.groupBy("host", "line_key").agg(F.count(F.lit(1)).alias("docs")).where(F.col("docs") > max_docs)
+    # Every copy of a text has added its words.
+    copies = _keyed(docs).groupBy("host", "text_key").agg(F.count(F.lit(1)).alias("copies"))
+    hosts = copies.groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
     common = common.join(hosts, "host").where(100 * F.col("docs") > max_percent * F.col("texts"))
     removed = (
         lines.join(common.select("host", "line_key"), ["host", "line_key"])
         .groupBy("host", "text_key")
         .agg(F.collect_list("line_key").alias("keys"), F.sum("n").alias("n"))
+        .join(first_copies(docs), ["host", "text_key"], "left_anti")
     )
-    # Every copy of a text has added its words.
-    copies = _keyed(docs).groupBy("host", "text_key").agg(F.count(F.lit(1)).alias("copies"))
     return removed.join(copies, ["host", "text_key"]).select(
         "host", "text_key", "keys", (F.col("n") / F.col("copies")).cast("long").alias("removed_words")
     )
