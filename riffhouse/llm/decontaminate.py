@@ -20,6 +20,7 @@ not listed, repeated items count once, an empty benchmark leaves all clean.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -35,6 +36,9 @@ SHARD_ROWS = 512
 SAMPLE = 8
 #: ASCII letters in lower case and digits are kept, other ASCII parts words.
 WORD_BYTES = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b > 127 else 32 for b in range(256))
+#: The same words in a text, and what takes the place of removed ones.
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+MARK = "[BENCHMARK]"
 STATE = "array<struct<start:long,end:long>>"
 
 
@@ -221,7 +225,24 @@ def judge(scanned: DataFrame, least: int = 20) -> DataFrame:
     return scanned.withColumn("n_hit", n_hit).withColumn("contaminated", (F.col("n_hit") > 0) & (least * F.col("n_hit") >= F.col("n_words")))
 
 
+def cut_out(text: str | None, spans: list) -> str | None:
+    """``text`` with the words of each [start, end) span replaced by a mark. The
+    mark is a word, so that what it parts doesn't join to a new window."""
+    if not spans:
+        return text
+    found = [m.span() for m in WORD.finditer(text)]
+    parts, at = [], 0
+    for start, end in spans:
+        parts += [text[at : found[start][0]], MARK]
+        at = found[end - 1][1]
+    return "".join([*parts, text[at:]])
+
+
 def remove(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that are not contaminated, unchanged."""
+    """The documents that are not contaminated, without the benchmark windows
+    that some of them still hold. ``n_chars`` is brought up to date."""
     whole = docs.select(F.struct("*").alias("doc"), "text")
-    return judge(scan(whole, benchmark)).where(~F.col("contaminated")).select("doc.*")
+    clean = judge(scan(whole, benchmark)).where(~F.col("contaminated"))
+    text = F.udf(cut_out, "string", useArrow=True)("text", "spans")
+    out = clean.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    return out.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns) if "n_chars" in docs.columns else out
