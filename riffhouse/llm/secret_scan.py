@@ -1,11 +1,12 @@
 """Secret scan: known credential shapes, and strings that nothing nearby explains.
 
 Three patterns find assigned secrets, access keys and long hex strings. Beyond
-them, a string that follows a word such as "key" or "auth" is compressed with
-zstandard, primed with a dictionary of common identifiers and the text around
-it, without other copies of the string. Names cost a few bytes there; a secret
-costs nearly as much as random characters of the same kinds, and is reported as
-``novel``.
+them, every string behind a word such as "key" or "auth" on its line is
+compressed with zstandard, primed with a dictionary of common identifiers and
+the text around it, without other copies of the string. What is known there
+costs a few bytes; a secret costs nearly as much as random characters of the
+same kinds, and is reported as ``novel``. So is the body of a private key.
+Names put together from words are left out, since short ones compress badly too.
 
 Positions are code points, end exclusive. Defined results: NULL text is empty,
 equal texts have equal findings, an empty table gives an empty result.
@@ -16,6 +17,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections.abc import Iterator
 from functools import lru_cache
 
 import zstandard
@@ -28,8 +30,12 @@ KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
-#: A keyword in any case, up to 24 characters without a line end, then the candidate.
-SENSITIVE = re.compile(r"""(?:key|token|secret|passw|pwd|auth|bearer|credential|private|signature)[^\n]{0,24}?[\s"':=]([A-Za-z0-9+/_=-]{12,})(?![A-Za-z0-9+/_=-])""", re.I | re.A)
+#: What follows a keyword on its line, strings in it that could be a secret, and the body of a private key.
+SENSITIVE = re.compile(r"(?:key|token|secret|passw|pwd|auth|bearer|credential|private|signature)[^\n]*", re.I)
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=-]{12,}(?:\.[A-Za-z0-9+/_=-]+)*")
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*+((?:[A-Za-z0-9+/=\s:,]|-(?!----))*+)")
+#: Words in a name, in either case.
+WORD_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 KEYWORDS = ("key", "token", "secret", "passw", "pwd", "auth", "bearer", "credential", "private", "signature")
 #: Identifiers and values that often follow those words without being secret.
 IDENTIFIERS = b"""
@@ -43,7 +49,7 @@ ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789abcdef http:// https:// localhost 127.0.0.1
 AROUND = 1000
 
 
-@lru_cache(4096)
+@lru_cache(256)
 def _random_like(size: int, alphabet: str) -> bytes:
     return "".join(random.Random(size).choices(alphabet, k=size)).encode()
 
@@ -80,6 +86,27 @@ def novelty(candidate: str, around: str) -> float:
     return (len(packer.compress(candidate.encode())) - empty) / (len(packer.compress(_random_like(len(candidate), _alphabet(candidate)))) - empty)
 
 
+def is_name(candidate: str) -> bool:
+    """Whether ``candidate`` is put together from words, as identifiers are: few
+    numbers, three letters a word or more, and a quarter of them vowels."""
+    parts = WORD_PART.findall(candidate)
+    letters = sum(map(len, parts))
+    vowels = len(re.findall(r"[aeiou]", candidate, re.I))
+    return len(re.findall(r"\d+", candidate)) <= 2 and letters >= 3 * len(parts) and 4 * vowels >= letters
+
+
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Where a secret without a known shape could be."""
+    for block in KEY_BLOCK.finditer(text):
+        body = block[1].rstrip()
+        if len(body) >= 12:
+            yield block.start(1), block.start(1) + len(body)
+    for line in SENSITIVE.finditer(text):
+        for m in CANDIDATE.finditer(text, line.start(), line.end()):
+            if re.search(r"\d", m[0]) and re.search(r"[A-Za-z]", m[0]) and not is_name(m[0]):
+                yield m.span()
+
+
 def find(text: str, least: float = 0.85) -> list[tuple[str, int, int]]:
     """(kind, start, end) by start, then in the order of ``KINDS``.
 
@@ -94,11 +121,8 @@ def find(text: str, least: float = 0.85) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in HEX.finditer(text) if len(m[0]) >= 24]
     if any(k in lowered for k in KEYWORDS):
         known = list(found)
-        for m in SENSITIVE.finditer(text):
-            start, end = m.span(1)
-            if any(a < end and start < b for _, a, b in known) or not re.search(r"\d", m[1]) or not re.search(r"[A-Za-z]", m[1]):
-                continue
-            if novelty(m[1], surroundings(text, start, end)) >= least:
+        for start, end in _candidates(text):
+            if not any(a < end and start < b for _, a, b in known) and novelty(text[start:end], surroundings(text, start, end)) >= least:
                 found.append(("novel", start, end))
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
