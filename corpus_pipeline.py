@@ -3,6 +3,10 @@
 The stages run in order. Each reads what the one before it has written, so a
 stage can be looked at, or started again, on its own. All but the last return
 the columns of ``documents``.
+
+Defined results: NULL and empty texts don't pass the quality rules, equal texts
+are one group of near-duplicates, of which one stays, and without documents
+there are no sequences. Extra columns are kept until packing.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without benchmark passages."""
+    """Documents without benchmark passages: contaminated ones go, and single passages are cut out of others."""
     return decontaminate.remove(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
@@ -58,5 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in cleaning:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
-    packing.write_buckets(pack(spark, docs, sf_dir), f"{folder}/{last}")
-    return spark.read.parquet(f"{folder}/{last}").drop("bucket")
+    sequences = pack(spark, docs, sf_dir)
+    packing.write_buckets(sequences, f"{folder}/{last}")
+    # Without sequences there is no file to take the columns from.
+    return spark.read.schema(sequences.schema).parquet(f"{folder}/{last}").drop("bucket")

@@ -12,11 +12,11 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 ROWS = 1024
 
 
-def map_texts(df: DataFrame, column: str, fields: str, function: Callable[[list], list]) -> DataFrame:
+def map_texts(df: DataFrame, column: str, fields: str, function: Callable[[list], list], rows: int = ROWS) -> DataFrame:
     """``df`` without ``column``, plus the columns ``fields`` computed from it.
 
-    ``function`` gets a short list of texts (NULL as an empty string) and
-    returns one tuple of field values for each. A column of ``df`` that has
+    ``function`` gets a list of at most ``rows`` texts (NULL as an empty string)
+    and returns one tuple of field values for each. A column of ``df`` that has
     the name of a result field is replaced. Rows never move.
     """
     added = _parse_datatype_string(fields)
@@ -27,8 +27,8 @@ def map_texts(df: DataFrame, column: str, fields: str, function: Callable[[list]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, ROWS):
-                batch = whole.slice(at, ROWS)
+            for at in range(0, whole.num_rows, rows):
+                batch = whole.slice(at, rows)
                 texts = batch.column(batch.num_columns - 1).to_pylist()
                 values = list(zip(*function([t or "" for t in texts]), strict=True))
                 arrays = [pa.array(v, type=f.type) for v, f in zip(values, arrow, strict=True)]

@@ -42,7 +42,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, longest: int = LONGES
     def run(texts: list[str]) -> list[tuple]:
         out = []
         for encoded in word_ids(tokenizer).encode(texts):
-            ids = encoded + end
+            ids = encoded.tobytes() + end
             sizes = lengths(len(ids) // 4, longest)
             starts = (np.cumsum(sizes) - sizes).tolist()
             out.append(([{"start": a, "length": n, "ids": ids[4 * a : 4 * (a + n)]} for a, n in zip(starts, sizes, strict=True)], len(ids) // 4))

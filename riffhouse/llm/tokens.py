@@ -10,16 +10,21 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import pairwise
+from unicodedata import is_normalized
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
 
 from riffhouse.llm.batches import map_texts
 
+#: Pre-tokens whose counts a task keeps.
 KEPT = 700_000
 
 
@@ -64,11 +69,12 @@ class PieceCounts:
 
 
 class WordIds:
-    """Token ids, as little-endian unsigned 32-bit numbers, by blank-free string.
+    """Token ids by word.
 
     For byte-pair tokenizers that mark word ends, drop white space and never
-    join characters across it. A word of letters with ASCII punctuation behind
-    it is put together from both parts.
+    join characters across it. A batch of texts is split and its distinct
+    strings are numbered in Arrow; only these are looked up. A word of letters
+    with ASCII punctuation behind it is put together from both parts.
     """
 
     TAIL = ".,;:!?*$%&#()="
@@ -78,15 +84,19 @@ class WordIds:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.strings: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        # For words that are composed and in lower case already, which saves much of the time.
+        self.plain = tokenizers.Tokenizer.from_file(path)
+        self.plain.normalizer = tokenizers.normalizers.Sequence([])
+        self.parts: dict[str, bytes] = {}
 
     def _tokenize(self, strings: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
     def _learn_words(self, words: list[str]) -> None:
         """All words in one call, told apart by their word ends."""
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        joined = " ".join(words)
+        tokenizer = self.plain if is_normalized("NFC", joined) and joined == joined.lower() else self.tokenizer
+        ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
         ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
         if len(ends) == len(words):
             joined = ids.tobytes()
@@ -94,24 +104,54 @@ class WordIds:
         else:  # lower case or composition has split a word
             self.parts.update(zip(words, self._tokenize(words), strict=True))
 
-    def _learn(self, strings: set[str]) -> None:
-        cores = {s: s.rstrip(self.TAIL) for s in strings}
-        words = set(filter(str.isalpha, cores.values()))
-        if new := list(words.difference(self.parts)):
-            self._learn_words(new)
-        others = {s[len(c) :] if c in words else s for s, c in cores.items()}
-        others = list(others.difference(self.parts))
-        self.parts.update(zip(others, self._tokenize(others), strict=True))
-        self.strings.update((s, self.parts[c] + self.parts[s[len(c) :]] if c in words else self.parts[s]) for s, c in cores.items())
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.strings) > KEPT:
-            self.strings, self.parts = _short(self.strings), _short(self.parts)
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        held = set(chain.from_iterable(split))
-        self._learn(held.difference(self.strings))
-        ids = {s: self.strings[s] for s in held}  # small enough to stay in the processor's cache
-        return [b"".join(map(ids.__getitem__, strings)) for strings in split]
+    def _look_up(self, strings: list[str]) -> list[bytes]:
+        """The ids of each distinct word or other string."""
+        new = [s for s in strings if s not in self.parts]
+        words = sorted(filter(str.isalpha, new))
+        for some in ([w for w in words if w == w.lower()], [w for w in words if w != w.lower()]):
+            if some:
+                self._learn_words(some)
+        if others := [s for s in new if not s.isalpha()]:
+            self.parts.update(zip(others, self._tokenize(others), strict=True))
+        found = list(map(self.parts.__getitem__, strings))
+        # What this batch has used is kept for the next one.
+        self.parts = dict(zip(strings, found, strict=True))
+        return found
+
+    def _split(self, strings: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """Distinct strings in two parts, the punctuation behind a word being the
+        second: the parts, and two part numbers for each string."""
+        cores = pc.utf8_rtrim(strings, self.TAIL)
+        word = pc.utf8_is_alpha(cores)
+        cores = pc.if_else(word, cores, strings)
+        # ASCII words are the same in either case; other scripts have rules of their own.
+        cores = pc.if_else(pc.and_(word, pc.string_is_ascii(cores)), pc.ascii_lower(cores), cores)
+        sizes = pc.subtract(pc.utf8_length(strings), pc.utf8_length(cores)).to_numpy()
+        behind = np.flatnonzero(sizes)
+        tails = [s[-n:] for s, n in zip(strings.take(pa.array(behind)).to_pylist(), sizes[behind].tolist(), strict=True)]
+        parts = pa.concat_arrays([cores, pa.array(["", *tails], pa.string())]).dictionary_encode()
+        numbers = parts.indices.to_numpy()
+        second = np.full(len(strings), numbers[len(strings)], np.int32)
+        second[behind] = numbers[len(strings) + 1 :]
+        return parts.dictionary, np.stack((numbers[: len(strings)], second), axis=1)
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        strings = split.flatten().dictionary_encode()
+        parts, numbers = self._split(strings.dictionary)
+        found = self._look_up(parts.to_pylist())
+        ids = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int32, len(found)) // 4
+        starts = np.cumsum(sizes, dtype=np.int32) - sizes
+        which = strings.indices.to_numpy()
+        for start, end in pairwise(split.offsets.to_pylist()):
+            pieces = numbers[which[start:end]].ravel()
+            pieces = pieces[sizes[pieces] > 0]
+            count = sizes[pieces]
+            ends = np.cumsum(count, dtype=np.int32)
+            # Every place in the text, counted from the start of its part's ids.
+            yield ids[np.repeat(starts[pieces] - ends + count, count) + np.arange(count.sum(), dtype=np.int32)]
 
 
 @cache

@@ -94,7 +94,7 @@ def test_token_ids_and_counts_equal_the_libraries(monkeypatch):
     pieces = tokens.PieceCounts(os.path.join(FOLDER, "piece_bpe_32k.model"))
     model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(FOLDER, "piece_bpe_32k.model"))
     for text in STRANGE * 2:
-        assert np.frombuffer(words.encode([text])[0], "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert next(words.encode([text])).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
         assert pieces.count(text) == len(model.encode(text))
 
 
@@ -102,3 +102,15 @@ def test_empty_tables(spark, empty):
     assert packing.pack(empty, os.path.join(FOLDER, "word_bpe_49k.json")).count() == 0
     assert tokens.count_tokens(empty.select("doc_id", "text"), os.path.join(FOLDER, "piece_bpe_32k.model")).count() == 0
     assert html_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_pipeline_takes_odd_and_empty_tables(spark, odd, empty, tmp_path):
+    spark.createDataFrame([(1, "a passage of a benchmark"), (2, None)], "item_id long, text string").write.parquet(f"{tmp_path}/odd/benchmark.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/empty/benchmark.parquet")
+    odd.write.parquet(f"{tmp_path}/odd/documents.parquet")
+    empty.write.parquet(f"{tmp_path}/empty/documents.parquet")
+    found = corpus_pipeline.run(spark, f"{tmp_path}/odd")
+    kept = {r.doc_id for r in found.collect()}
+    assert {1, 3, 9} <= kept <= {1, 3, 4, 9, 12, None}  # of the copies, the first
+    nothing = corpus_pipeline.run(spark, f"{tmp_path}/empty")
+    assert nothing.count() == 0 and nothing.columns == found.columns
