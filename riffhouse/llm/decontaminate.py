@@ -177,6 +177,17 @@ def find(texts: list[str | None], phrases: Phrases) -> tuple[list[int], dict[int
     return counts, {doc: (merged(spans), items) for doc, (spans, items) in hits.items()}
 
 
+def cut_out(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` with the words of each [start, end) span replaced by a mark. The
+    mark is a word, so that what it parts doesn't join to a new window."""
+    found = [m.span() for m in WORD.finditer(text)]
+    parts, at = [], 0
+    for start, end in spans:
+        parts += [text[at : found[start][0]], MARK]
+        at = found[end - 1][1]
+    return "".join([*parts, text[at:]])
+
+
 def _blocks(benchmark: DataFrame) -> Iterator[list]:
     items = benchmark.select(F.col("item_id").cast("string"), "text")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -186,17 +197,18 @@ def _blocks(benchmark: DataFrame) -> Iterator[list]:
 
 
 def scan(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` (with text) plus n_words, spans and items.
+    """``docs`` (with text) plus n_words, spans, items and rest.
 
     ``spans`` are merged [start, end) ranges of word numbers inside benchmark
-    windows; ``items`` the ids, as strings, of the items found. Columns of
+    windows; ``items`` the ids, as strings, of the items found; ``rest`` the text
+    without those windows, NULL where there are none. Columns of
     ``docs`` with these names are replaced.
     """
-    added = _parse_datatype_string(f"n_words long, spans {STATE}, items array<string>")
+    added = _parse_datatype_string(f"n_words long, spans {STATE}, items array<string>, rest string")
     own = [f for f in docs.schema.fields if f.name not in added.names]
     names = [f.name for f in own]
     out = docs.select(*(f"`{n}`" for n in names), F.lit(0).cast("long").alias("n_words"),
-                      F.array().cast(STATE).alias("spans"), F.array().cast("array<string>").alias("items"))
+                      F.array().cast(STATE).alias("spans"), F.array().cast("array<string>").alias("items"), F.lit(None).cast("string").alias("rest"))
     schema = StructType([*own, *added.fields])
     for block in _blocks(benchmark):
         phrases = Phrases(block, window)
@@ -205,13 +217,15 @@ def scan(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFra
             for whole in batches:
                 for at in range(0, whole.num_rows, SHARD_ROWS):
                     batch = whole.slice(at, SHARD_ROWS)
-                    counts, hits = find(batch.column(names.index("text")).to_pylist(), phrases)
-                    spans, items = (batch.column(len(names) + i).to_pylist() for i in (1, 2))
+                    texts = batch.column(names.index("text")).to_pylist()
+                    counts, hits = find(texts, phrases)
+                    spans, items, rest = (batch.column(len(names) + i).to_pylist() for i in (1, 2, 3))
                     for doc, (new, who) in hits.items():
                         joined = merged([*((s["start"], s["end"]) for s in spans[doc]), *new])
                         spans[doc] = [{"start": a, "end": b} for a, b in joined]
                         items[doc] = sorted(who.union(items[doc]))
-                    columns = [pa.array(v, t) for v, t in zip((counts, spans, items), batch.schema.types[len(names) :], strict=True)]
+                        rest[doc] = cut_out(texts[doc], joined)
+                    columns = [pa.array(v, t) for v, t in zip((counts, spans, items, rest), batch.schema.types[len(names) :], strict=True)]
                     yield pa.RecordBatch.from_arrays([*batch.columns[: len(names)], *columns], schema=batch.schema)
 
         out = out.mapInArrow(run, schema)
@@ -225,24 +239,10 @@ def judge(scanned: DataFrame, least: int = 20) -> DataFrame:
     return scanned.withColumn("n_hit", n_hit).withColumn("contaminated", (F.col("n_hit") > 0) & (least * F.col("n_hit") >= F.col("n_words")))
 
 
-def cut_out(text: str | None, spans: list) -> str | None:
-    """``text`` with the words of each [start, end) span replaced by a mark. The
-    mark is a word, so that what it parts doesn't join to a new window."""
-    if not spans:
-        return text
-    found = [m.span() for m in WORD.finditer(text)]
-    parts, at = [], 0
-    for start, end in spans:
-        parts += [text[at : found[start][0]], MARK]
-        at = found[end - 1][1]
-    return "".join([*parts, text[at:]])
-
-
 def remove(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, without the benchmark windows
     that some of them still hold. ``n_chars`` is brought up to date."""
     whole = docs.select(F.struct("*").alias("doc"), "text")
     clean = judge(scan(whole, benchmark)).where(~F.col("contaminated"))
-    text = F.udf(cut_out, "string", useArrow=True)("text", "spans")
-    out = clean.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    out = clean.select(F.col("doc").withField("text", F.coalesce("rest", "text")).alias("doc")).select("doc.*")
     return out.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns) if "n_chars" in docs.columns else out

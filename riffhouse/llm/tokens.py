@@ -84,9 +84,7 @@ class WordIds:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        # For words that are composed and in lower case already, which saves much of the time.
-        self.plain = tokenizers.Tokenizer.from_file(path)
-        self.plain.normalizer = tokenizers.normalizers.Sequence([])
+        self.normalizer = self.tokenizer.normalizer
         self.parts: dict[str, bytes] = {}
 
     def _tokenize(self, strings: list[str]) -> list[bytes]:
@@ -95,8 +93,10 @@ class WordIds:
     def _learn_words(self, words: list[str]) -> None:
         """All words in one call, told apart by their word ends."""
         joined = " ".join(words)
-        tokenizer = self.plain if is_normalized("NFC", joined) and joined == joined.lower() else self.tokenizer
-        ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+        if is_normalized("NFC", joined) and joined == joined.lower():  # nothing to normalise, which saves much of the time
+            self.tokenizer.normalizer = tokenizers.normalizers.Sequence([])
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+        self.tokenizer.normalizer = self.normalizer
         ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
         if len(ends) == len(words):
             joined = ids.tobytes()
