@@ -141,7 +141,10 @@ def _midpoint_links(fps: DataFrame) -> DataFrame:
 def links(fps: DataFrame, dense: int = 20_000) -> DataFrame:
     """(src, dst): enough links between the distinct values of ``fp`` to
     connect every two that differ in at most ``MAX_BITS`` bits."""
-    keyed = fps.select("fp").distinct().select("fp", F.explode(F.array(*_ring_keys())).alias("key")).select("key.*", "fp")
+    # Few bytes become many rows here, so they are spread by number of tasks and not by size.
+    tasks = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = fps.select("fp").distinct().repartition(tasks)
+    keyed = spread.select("fp", F.explode(F.array(*_ring_keys())).alias("key")).select("key.*", "fp")
     sizes = keyed.groupBy("kind", "bits").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = keyed.join(sizes, ["kind", "bits"])
     searched = (
