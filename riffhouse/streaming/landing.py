@@ -8,9 +8,9 @@ Two kinds of output:
 
 * **Keyed tables** (triage, hourly fetch rates): a stateful aggregation keeps
   one row per key, and every micro-batch writes the whole table in turn to
-  ``{out}/even`` or ``{out}/odd``. The other folder still holds the version
-  before, so readers are not disturbed, storage does not grow with the number
-  of batches, and a replayed batch rewrites its own version.
+  ``{out}/even`` or ``{out}/odd``, and then adds its number to
+  ``{out}/finished``. Readers take the last finished version, which the next
+  batch leaves alone; the table is stored twice at most, however many batches.
 * **Page logs** (band listings, album tracks): every landed record is parsed
   in the stream (JSON natively, HTML in ``mapInPandas``) and appended with
   its URL and attempt number. The current table takes, per URL, the highest
@@ -49,21 +49,32 @@ def response_stream(
     return table_stream(spark, landing_dir, "responses", file_glob, max_files_per_trigger)
 
 
+def _version_path(out_dir: str, batch_id: int) -> str:
+    return f"{out_dir}/{'odd' if batch_id % 2 else 'even'}"
+
+
+def _newest_version(spark: SparkSession, out_dir: str) -> int | None:
+    """The last batch whose version is complete."""
+    return spark.read.schema("batch_id long").parquet(f"{out_dir}/finished").agg(F.max("batch_id")).first()[0]
+
+
 def _version_writer(out_dir: str):
     def write(table: DataFrame, batch_id: int) -> None:
-        version = table.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        version.write.mode("overwrite").parquet(f"{out_dir}/{'odd' if batch_id % 2 else 'even'}")
+        spark, finished = table.sparkSession, f"{out_dir}/finished"
+        spark.createDataFrame([], "batch_id long").write.mode("ignore").parquet(finished)
+        if _newest_version(spark, out_dir) == batch_id:
+            # A replay of what readers already use: only the stream's state needs it.
+            table.write.format("noop").mode("overwrite").save()
+            return
+        table.write.mode("overwrite").parquet(_version_path(out_dir, batch_id))
+        spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("append").parquet(finished)
 
     return write
 
 
 def _current_version(spark: SparkSession, out_dir: str) -> DataFrame:
     """The table as the last finished batch wrote it."""
-    written = spark.read.parquet(f"{out_dir}/{{even,odd}}")
-    newest = written.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return written.drop("batch_id")
-    return spark.read.parquet(f"{out_dir}/{'odd' if newest % 2 else 'even'}").drop("batch_id")
+    return spark.read.parquet(_version_path(out_dir, _newest_version(spark, out_dir) or 0))
 
 
 def process_landed(stream_writer, checkpoint: str) -> None:

@@ -121,3 +121,15 @@ def test_every_failed_album_page_is_kept(spark, tmp_path):
     assert broken.count() > 0
     assert failures.where("error = 'fetch failed'").count() >= broken.count()
     assert failures.where("error = 'no track table'").count() > 0
+
+
+def test_readers_see_only_finished_versions(spark, tmp_path):
+    out = str(tmp_path)
+    write = landing._version_writer(out)
+    write(spark.range(3), 0)
+    spark.range(1).write.parquet(f"{out}/odd")  # the next batch, broken off
+    assert landing._current_version(spark, out).count() == 3
+    write(spark.range(5), 1)
+    assert landing._current_version(spark, out).count() == 5
+    write(spark.range(7), 1)  # a replay leaves alone what is being read
+    assert landing._current_version(spark, out).count() == 5
