@@ -48,12 +48,24 @@ def test_chat_turns_read_back(spark):
         assert (row.n_turns, row.loss_chars) == (len(own), len(replies))
         assert row.turns_sha256 == digest("".join(f"{t[2] or ''}\n{t[3] or ''}\n" for t in own))
         assert row.loss_sha256 == digest(replies)
-    examples = {r.turn: r for r in chat.write_out(formatted.where("conv_id = 1")).collect()}
+    examples = {r.turn: r for r in formatted.where("conv_id = 1").collect()}
     assert sorted(examples) == [2, 4] and examples[4].text.startswith(examples[2].text)
     assert chat.unescape(examples[2].text[examples[2].loss_start : examples[2].loss_end]) == turns[2][3]
     assert chat.read_back(formatted.limit(0)).count() == 0
 
 
+def test_every_reply_is_an_example_with_its_context(spark, monkeypatch):
+    monkeypatch.setattr(chat, "BATCH_CHARS", 50)
+    # Made-up turns; the last one has no reply.
+    turns = [(7, n, "assistant" if n % 2 else "user", f"turn <{n}>") for n in range(7)]
+    formatted = chat.format_turns(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    texts = [f"<s> turn \\<{n}> </s>" if n % 2 else f"[INST] turn \\<{n}> [/INST]" for n in range(7)]
+    rows = formatted.collect()
+    assert [(r.turn, r.text) for r in rows] == [(n, "".join(texts[: n + 1])) for n in (1, 3, 5, 6)]
+    assert [r.loss_start and chat.unescape(r.text[r.loss_start : r.loss_end]) for r in rows] == ["turn <1>", "turn <3>", "turn <5>", None]
+    assert chat.read_back(formatted).first().formatted_chars == sum(len(r.text) for r in rows)
+
+
 def test_page_text_around_adverts_and_teasers():
     first, last = "A long first part. " * 20, "A short end."
     advert = "<div class='ad'><p>Buy</p><p>this</p><p>now</p><p>!</p></div>"
