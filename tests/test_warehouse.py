@@ -7,6 +7,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from riffhouse.operators import staging
 from riffhouse.operators import warehouse as wh
 from riffhouse.plans import refresh
 from riffhouse.plans.catalogue import Catalogue
@@ -126,3 +127,9 @@ def test_key_violation_report(spark):
         ("ix_tracks_track_id", ("0",)): 2,
         ("dk_genres", ("a" * 50,)): 2,
     }
+
+
+def test_repeated_ids_are_reported(spark):
+    ids = [0, 1, 1, 63, 64, 64, 64, 127, -1, -1, 10**12, None, None]
+    rows = staging._repeated_ids(spark.createDataFrame([(i,) for i in ids], "id long"), "ix", "id").collect()
+    assert {(r.constraint_name, *r.key_values, r.row_count) for r in rows} == {("ix", "1", 2), ("ix", "64", 3), ("ix", "-1", 2)}
