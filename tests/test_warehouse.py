@@ -4,6 +4,8 @@ numbers bands as stated."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,3 +135,17 @@ def test_repeated_ids_are_reported(spark):
     ids = [0, 1, 1, 63, 64, 64, 64, 127, -1, -1, 10**12, None, None]
     rows = staging._repeated_ids(spark.createDataFrame([(i,) for i in ids], "id long"), "ix", "id").collect()
     assert {(r.constraint_name, *r.key_values, r.row_count) for r in rows} == {("ix", "1", 2), ("ix", "64", 3), ("ix", "-1", 2)}
+
+
+def test_tracks_move_once_to_their_albums(spark):
+    albums = spark.createDataFrame([(0, 5), (1, 6)], "stg_album_id long, source_album_id long")
+    view = spark.createDataFrame([(1, 1), (2, 1)], "band_id long, album_id long")
+    columns = "source_album_id long, track_number int, track_name string, track_length string"
+    tracks = spark.createDataFrame([(5, 1, "a", "01:05"), (5, 1, "a", "01:05"), (5, None, None, None), (6, 1, "b", None), (7, 1, "c", None)], columns)
+    found = wh.album_tracks(albums, view, tracks)
+    one, none = (1, "a", "01:05", 65), (None, None, None, None)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(b, 1, *t) for b in (1, 2) for t in (one, none)], key=str)
+    assert not re.search(r"hashpartitioning\([^)]*track_n", found._jdf.queryExecution().toString())
+    lost = wh.unplaced_rows(albums.withColumn("album_name", F.lit("x")), view, tracks.withColumn("album_name", F.lit("x"))).collect()
+    assert sorted((r.source_album_id, r.track_name or "", r.reason) for r in lost) == [
+        (6, "", "album without a band"), (6, "b", "track without an album"), (7, "c", "track without an album")]
