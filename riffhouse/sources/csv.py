@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Written files hold at most this many records.
+RECORDS_PER_FILE = 250_000
+
 _READ_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -34,6 +37,8 @@ _WRITE_OPTIONS = {
     # An empty string is written as a quoted "" so that it reads back as
     # text, while NULL stays an empty field.
     "emptyValue": '""',
+    # A file whose fields hold line ends is read by one task.
+    "maxRecordsPerFile": str(RECORDS_PER_FILE),
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from riffhouse.sources import csv
 from riffhouse.sources.csv import csv_scan, csv_sink
 from riffhouse.sources.tables import BAND_ROWS, read_optional, table_scan, table_sink
 from tests.compare import same_rows
@@ -40,3 +41,10 @@ def test_parquet_round_trip_and_append(spark, scratch_dir):
 
 def test_missing_table_reads_as_empty(spark, scratch_dir):
     assert read_optional(spark, f"{scratch_dir}/no_such_table", BAND_ROWS).count() == 0
+
+
+def test_large_csv_output_is_read_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, csv.RECORDS_PER_FILE + 1, 1, 1)
+    csv.csv_sink(rows, f"{tmp_path}/x.csv")
+    assert len(list(tmp_path.glob("x.csv/*.csv"))) == 2
+    assert csv.csv_scan(spark, f"{tmp_path}/x.csv", rows.schema).distinct().count() == csv.RECORDS_PER_FILE + 1
