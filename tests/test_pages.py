@@ -149,3 +149,17 @@ def test_file_jobs_equal_the_queries(spark, scratch_dir):
     ok, detail = same_rows([tuple(r) for r in albums.collect()], [tuple(r) for r in jobs.extract_discographies(spark, folder).collect()])
     assert ok, detail
     assert spark.read.parquet(f"{scratch_dir}/albums/discography_plan").count() > 0
+
+
+def _tree(element):
+    return element.tag, element.attrs, [c if isinstance(c, str) else _tree(c) for c in element.children]
+
+
+def test_plain_pages_give_the_same_tree():
+    page = '<table class="display x"><TR Class="odd"><td a="1" a="2">1. &amp; &eacute<br/><img src="q" ></td></p><td>x\r\n</table>'
+    builder = pages._TreeBuilder()
+    builder.feed(page)
+    builder.close()
+    assert _tree(pages._parse_plain(page)) == _tree(builder.root)
+    for other in ("a < b", "<!-- <td> -->", "<td a=1>", "<script>1</script>", '<a href="x&amp;y">', "<b"):
+        assert pages._parse_plain(other) is None
