@@ -12,7 +12,7 @@ Two kinds of output:
   ``{out}/finished``. Readers take the last finished version, which the next
   batch leaves alone; the table is stored twice at most, however many batches.
 * **Page logs** (band listings, album tracks): every landed record is parsed
-  in the stream (JSON natively, HTML in ``mapInPandas``) and appended with
+  in the stream (JSON natively, HTML in ``mapInArrow``) and appended with
   its URL and attempt number. The current table takes, per URL, the highest
   attempt, exactly as the batch extraction does, so a higher attempt that
   lands late replaces what a lower one produced, and copies landed twice

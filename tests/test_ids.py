@@ -49,3 +49,9 @@ def test_results_do_not_depend_on_input_partitioning(spark):
     same(analytics.genre_cooccurrence_weights(plain.genre_facts), analytics.genre_cooccurrence_weights(shuffled.genre_facts))
     same(analytics.album_genres(plain.albums_typed, plain.genre_facts),
          analytics.album_genres(shuffled.albums_typed, shuffled.genre_facts))
+
+
+def test_numbered_tables_are_read_by_columns(spark, capsys):
+    df = spark.createDataFrame([("b",), ("a",)], "name string")
+    assign_row_ids(df, ["name"], "rid").select("rid").explain()
+    assert "ReadSchema: struct<_rid_part:int,_rid_mono:bigint>" in capsys.readouterr().out

@@ -163,3 +163,21 @@ def test_plain_pages_give_the_same_tree():
     assert _tree(pages._parse_plain(page)) == _tree(builder.root)
     for other in ("a < b", "<!-- <td> -->", "<td a=1>", "<script>1</script>", '<a href="x&amp;y">', "<b"):
         assert pages._parse_plain(other) is None
+
+
+def _xml_tree(element):
+    children = [element.text] if element.text else []
+    for child in element:
+        children += [_xml_tree(child)] + ([child.tail] if child.tail else [])
+    return element.tag, dict(element.attrib), children
+
+
+def test_tidy_pages_are_read_as_xml_with_the_same_tree():
+    page = 'a > b<table class="display x" id=""><tr\n class="odd"><td>1. &amp;lt; &eacute &#13;&lt;b&gt;<br/>x\r\n</td><td/></tr></table>&nbsp;'
+    builder = pages._TreeBuilder()
+    builder.feed(page)
+    builder.close()
+    assert _xml_tree(pages._parse_tidy(page))[1:] == _tree(builder.root)[1:]
+    for other in ("<td>", "<td></tr>", "<br>", "<br></br>", "<TD></TD>", "<!-- x -->", "<title>1</title>", '<a href="x&amp;y"></a>',
+                  '<a xmlns="x"></a>', "<a b='1'></a>", "a < b", "]]>", "\x01", "</page><page>"):
+        assert pages._parse_tidy(other) is None, other
